@@ -1,0 +1,17 @@
+"""Where each job's reduced tables are rebuilt from the raw sources."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelmeta.operators.catalog import merged_catalog as merge_catalog
+from reelmeta.operators.titles import canonical_titles as reduce_titles
+from reelmeta.plans import sources
+
+
+def canonical(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reduce_titles(sources.titles(spark, base_dir))
+
+
+def merged(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merge_catalog(sources.catalog(spark, base_dir))

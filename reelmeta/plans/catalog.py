@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmeta.operators import catalog as ops
 from reelmeta.plans import sources
+from reelmeta.plans import sql_text
 from reelmeta.plans.reference import canonical, merged
 
 
@@ -47,3 +48,48 @@ def catalog_titles_without_source(spark: SparkSession, base_dir: str) -> DataFra
 def genre_source_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog genre against title-source genre, per title in both."""
     return ops.genre_source_disagreement(canonical(spark, base_dir), merged(spark, base_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_T = sql_text
+_WITH = f"WITH {_T.canonical_titles_cte()}"
+
+MERGED_CATALOG_SQL = f"{_WITH} SELECT * FROM merged"
+
+CATALOG_PROGRAM_IDS_CLEANED_SQL = f"SELECT row_seq, {_T.parse_int('program_id', 'BIGINT')} AS program_id FROM content_info"
+
+CATALOG_STATUS_SQL = f"""{_WITH}
+SELECT imdb_id, program_id,
+  CASE WHEN coalesce(program_id <> 0, false) THEN 'Returning' ELSE 'Fresh' END AS status FROM merged"""
+
+RETURNING_SHARE_BY_IMPORT_SQL = f"""{_WITH}
+SELECT import_id, count(*) AS titles, count(*) FILTER (WHERE coalesce(program_id <> 0, false)) AS returning,
+  CAST(count(*) FILTER (WHERE coalesce(program_id <> 0, false)) AS DOUBLE) / count(*) AS share
+FROM merged GROUP BY import_id"""
+
+CATALOG_FIELD_CONFLICTS_SQL = """
+SELECT imdb_id, import_ids, genres FROM (
+  SELECT program_imdb_id AS imdb_id,
+    coalesce(list_sort(list_distinct(list(import_id) FILTER (WHERE import_id IS NOT NULL AND import_id <> ''))), []) AS import_ids,
+    coalesce(list_sort(list_distinct(list(primary_genre) FILTER (WHERE primary_genre IS NOT NULL AND primary_genre <> ''))), []) AS genres
+  FROM content_info WHERE program_imdb_id IS NOT NULL AND program_imdb_id <> ''
+  GROUP BY program_imdb_id) c
+WHERE len(import_ids) >= 2 OR len(genres) >= 2"""
+
+PROGRAM_TITLE_RESOLUTION_SQL = f"""
+SELECT pid AS program_id,
+  CASE WHEN starts_with(r.program_imdb_id, 'tt') THEN r.program_imdb_id
+       WHEN starts_with(r.imdb_id, 'tt') THEN r.imdb_id END AS imdb_id
+FROM (SELECT {_T.parse_int('program_id', 'BIGINT')} AS pid,
+             arg_min({{'program_imdb_id': program_imdb_id, 'imdb_id': imdb_id}}, row_seq) AS r
+      FROM content_info WHERE {_T.parse_int('program_id', 'BIGINT')} IS NOT NULL GROUP BY 1) p"""
+
+CATALOG_TITLES_WITHOUT_SOURCE_SQL = f"""{_WITH}
+SELECT imdb_id, program_id, import_id FROM merged WHERE imdb_id NOT IN (SELECT imdb_id FROM canonical)"""
+
+GENRE_SOURCE_DISAGREEMENT_SQL = f"""{_WITH}
+SELECT c.imdb_id, m.primary_genre, c.genre AS imdb_genre,
+  list_contains(list_transform(string_split(c.genre, ','), lambda x: {_T.strip('lower(x)')}),
+                {_T.strip('lower(m.primary_genre)')}) AS agrees
+FROM canonical c JOIN merged m USING (imdb_id)
+WHERE c.genre IS NOT NULL AND m.primary_genre IS NOT NULL"""

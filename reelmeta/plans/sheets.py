@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmeta.operators import enrich as ops
 from reelmeta.plans import sources
+from reelmeta.plans import sql_text
 from reelmeta.plans.reference import canonical, merged
 
 
@@ -88,3 +89,95 @@ def invalid_sheet_ids_quarantine(spark: SparkSession, base_dir: str) -> DataFram
 def fresh_returning_by_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sheet, distinct usable titles as Fresh or Returning."""
     return ops.fresh_returning_by_sheet(sources.sheets(spark, base_dir), merged(spark, base_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+_T = sql_text
+_KEYED = f"""WITH {_T.canonical_titles_cte()},
+keyed AS (SELECT s.*, {_T.sheet_key('s.imdb_id')} AS k FROM sheet_rows s),
+meta AS (SELECT keyed.*, c.genre AS m_genre, c.release_year AS m_year, m.program_id AS m_pid,
+                m.import_id AS m_import
+         FROM keyed LEFT JOIN canonical c ON c.imdb_id = keyed.k LEFT JOIN merged m ON m.imdb_id = keyed.k),
+plan AS (SELECT meta.*,
+  coalesce(k IS NOT NULL AND ({{ow}} OR {_T.blank('genres')}) AND m_genre IS NOT NULL AND m_genre <> '', false) AS w_genre,
+  coalesce(k IS NOT NULL AND ({{ow}} OR {_T.blank('release_year')}) AND m_year IS NOT NULL AND m_year <> 0, false) AS w_year,
+  coalesce(k IS NOT NULL AND ({{ow}} OR {_T.blank('fresh_vs_returning')}), false) AS w_status,
+  CASE WHEN coalesce(m_pid <> 0, false) THEN 'Returning' ELSE 'Fresh' END AS new_status
+  FROM meta)"""
+
+
+def _enriched_sql(ow: str) -> str:
+    return _KEYED.replace("{ow}", ow) + """
+SELECT sheet_id, row_no, imdb_id, title,
+  CASE WHEN w_genre THEN m_genre ELSE genres END AS genres, primary_genre,
+  CASE WHEN w_year THEN CAST(m_year AS VARCHAR) ELSE release_year END AS release_year,
+  CASE WHEN w_status THEN new_status ELSE fresh_vs_returning END AS fresh_vs_returning, studio, notes
+FROM plan"""
+
+
+def _counts_sql(ow: str) -> str:
+    return _KEYED.replace("{ow}", ow) + """
+SELECT sheet_id, count(DISTINCT k) AS unique_ids, count(*) FILTER (WHERE w_genre) AS genre_filled,
+  count(*) FILTER (WHERE w_year) AS year_filled, count(*) FILTER (WHERE w_status) AS status_filled
+FROM plan GROUP BY sheet_id"""
+
+
+ENRICH_SHEETS_SQL = _enriched_sql("false")
+ENRICH_SHEETS_OVERWRITE_SQL = _enriched_sql("true")
+ENRICHMENT_COUNTS_FILL_SQL = _counts_sql("false")
+ENRICHMENT_COUNTS_OVERWRITE_SQL = _counts_sql("true")
+
+STUDIO_MISMATCHES_SQL = _KEYED.replace("{ow}", "false") + f"""
+SELECT sheet_id, row_no, k AS imdb_id, {_T.strip('studio')} AS sheet_studio, m_import AS import_id
+FROM plan WHERE k IS NOT NULL AND {_T.strip('studio')} <> '' AND m_import IS NOT NULL AND m_import <> ''
+  AND lower({_T.strip('studio')}) <> lower(m_import)"""
+
+STUDIO_MISMATCH_SUMMARY_SQL = f"""
+SELECT lower(sheet_studio) AS sheet_studio, lower(import_id) AS import_id, count(*) AS rows,
+  count(DISTINCT imdb_id) AS titles
+FROM ({STUDIO_MISMATCHES_SQL}) x GROUP BY 1, 2"""
+
+OVERWRITE_CHANGE_PREVIEW_SQL = _KEYED.replace("{ow}", "true") + f"""
+SELECT sheet_id, row_no, 'genres' AS target, genres AS old_value, m_genre AS new_value FROM plan
+  WHERE w_genre AND NOT {_T.blank('genres')} AND genres <> m_genre
+UNION ALL
+SELECT sheet_id, row_no, 'release_year', release_year, CAST(m_year AS VARCHAR) FROM plan
+  WHERE w_year AND NOT {_T.blank('release_year')} AND release_year <> CAST(m_year AS VARCHAR)
+UNION ALL
+SELECT sheet_id, row_no, 'fresh_vs_returning', fresh_vs_returning, new_status FROM plan
+  WHERE w_status AND NOT {_T.blank('fresh_vs_returning')} AND fresh_vs_returning <> new_status"""
+
+SHEET_DISTINCT_IDS_SQL = f"""
+SELECT DISTINCT sheet_id, {_T.sheet_key('imdb_id')} AS imdb_id FROM sheet_rows
+WHERE {_T.sheet_key('imdb_id')} IS NOT NULL"""
+
+_SHEET_KEYS = f"SELECT DISTINCT {_T.sheet_key('imdb_id')} AS imdb_id FROM sheet_rows WHERE {_T.sheet_key('imdb_id')} IS NOT NULL"
+
+TITLES_FOR_SHEET_IDS_SQL = f"""WITH {_T.canonical_titles_cte()}
+SELECT imdb_id, genre, release_year, company, title FROM canonical WHERE imdb_id IN ({_SHEET_KEYS})"""
+
+CATALOG_FOR_SHEET_IDS_SQL = f"""WITH {_T.canonical_titles_cte()}
+SELECT k.imdb_id, m.program_id, m.import_id, m.primary_genre, m.logline
+FROM ({_SHEET_KEYS}) k LEFT JOIN merged m USING (imdb_id)"""
+
+SHEET_ROWS_WITH_METADATA_SQL = _KEYED.replace("{ow}", "false") + """
+SELECT sheet_id, row_no, imdb_id, k AS key, m_genre AS genre, m_year AS release_year, m_pid AS program_id,
+  m_import AS import_id FROM plan"""
+
+SHEET_TITLES_MISSING_METADATA_SQL = f"""WITH {_T.canonical_titles_cte()}
+SELECT k AS imdb_id, count(*) AS rows, count(DISTINCT sheet_id) AS sheets
+FROM (SELECT sheet_id, {_T.sheet_key('imdb_id')} AS k FROM sheet_rows) s
+WHERE k IS NOT NULL AND k NOT IN (SELECT imdb_id FROM canonical) GROUP BY k"""
+
+INVALID_SHEET_IDS_QUARANTINE_SQL = f"""
+SELECT sheet_id, row_no, imdb_id AS raw_id,
+  CASE WHEN {_T.strip('imdb_id')} IS NULL OR {_T.strip('imdb_id')} = '' THEN 'missing'
+       WHEN starts_with({_T.strip('imdb_id')}, 'TT') THEN 'upper_case_prefix'
+       WHEN regexp_full_match({_T.strip('imdb_id')}, '[0-9]+') THEN 'no_prefix' ELSE 'other' END AS reason
+FROM sheet_rows WHERE NOT coalesce(starts_with({_T.strip('imdb_id')}, 'tt'), false)"""
+
+FRESH_RETURNING_BY_SHEET_SQL = f"""WITH {_T.canonical_titles_cte()},
+pairs AS (SELECT DISTINCT sheet_id, {_T.sheet_key('imdb_id')} AS k FROM sheet_rows)
+SELECT sheet_id, count(k) FILTER (WHERE NOT coalesce(m.program_id <> 0, false)) AS fresh,
+  count(k) FILTER (WHERE coalesce(m.program_id <> 0, false)) AS returning
+FROM pairs LEFT JOIN merged m ON m.imdb_id = pairs.k GROUP BY sheet_id"""

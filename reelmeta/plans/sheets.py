@@ -181,3 +181,9 @@ pairs AS (SELECT DISTINCT sheet_id, {_T.sheet_key('imdb_id')} AS k FROM sheet_ro
 SELECT sheet_id, count(k) FILTER (WHERE NOT coalesce(m.program_id <> 0, false)) AS fresh,
   count(k) FILTER (WHERE coalesce(m.program_id <> 0, false)) AS returning
 FROM pairs LEFT JOIN merged m ON m.imdb_id = pairs.k GROUP BY sheet_id"""
+
+
+def enrich_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enrich every submitted CSV text, or report why it cannot be."""
+    from reelmeta.operators.payloads import enrich_payloads as run
+    return run(sources.payloads(spark, base_dir), canonical(spark, base_dir), merged(spark, base_dir))

@@ -81,3 +81,50 @@ def sheet_key(cell):
         return None
     s = cell.strip()
     return s if s.startswith("tt") else None
+
+
+def enrich_payload(text, overwrite, lookup):
+    """``(csv_text, error)`` for one payload; ``lookup(key)`` gives
+    ``(genre, release_year, program_id)`` or ``None`` for an unknown key."""
+    import csv
+    import io
+
+    if text is None or text.strip() == "":
+        return None, "csv_content is required"
+    rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+    header = rows[0] if rows else []
+    if "IMDB ID" not in header:
+        return None, "CSV must have 'IMDB ID' column"
+    pos = {h: header.index(h) for h in ("IMDB ID", "Genre(s)", "Primary Genre", "Release Year",
+                                         "Fresh vs. Returning") if h in header}
+    genre_at = pos.get("Genre(s)", pos.get("Primary Genre"))
+    targets = [genre_at, pos.get("Release Year"), pos.get("Fresh vs. Returning")]
+    any_eligible = False
+    out = [header]
+    for r in rows[1:]:
+        idv = r[pos["IMDB ID"]] if pos["IMDB ID"] < len(r) else None
+        key = sheet_key(idv)
+        if key is None:
+            out.append(r)
+            continue
+        any_eligible = True
+        g, y, p = lookup(key) or (None, None, None)
+        new = {}
+        for t, value, usable in ((targets[0], g, bool(g)), (targets[1], None if y is None else str(y), bool(y)),
+                                 (targets[2], "Returning" if p else "Fresh", True)):
+            if t is None:
+                continue
+            cur = r[t] if t < len(r) else None
+            if (overwrite or blank(cur)) and usable:
+                new[t] = value
+        if new:
+            width = max([len(r)] + [t + 1 for t in new])
+            r = [r[i] if i < len(r) else "" for i in range(width)]
+            for t, v in new.items():
+                r[t] = v
+        out.append(r)
+    if not any_eligible:
+        return text, None
+    buf = io.StringIO()
+    csv.writer(buf, lineterminator="\n").writerows(out)
+    return buf.getvalue(), None

@@ -93,3 +93,9 @@ SELECT c.imdb_id, m.primary_genre, c.genre AS imdb_genre,
                 {_T.strip('lower(m.primary_genre)')}) AS agrees
 FROM canonical c JOIN merged m USING (imdb_id)
 WHERE c.genre IS NOT NULL AND m.primary_genre IS NOT NULL"""
+
+
+def title_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Title IDs and program numbers linked by the catalog, as clusters."""
+    from reelmeta.operators.identity import title_identity_clusters as clusters
+    return clusters(sources.catalog(spark, base_dir))

@@ -187,3 +187,9 @@ def enrich_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrich every submitted CSV text, or report why it cannot be."""
     from reelmeta.operators.payloads import enrich_payloads as run
     return run(sources.payloads(spark, base_dir), canonical(spark, base_dir), merged(spark, base_dir))
+
+
+def sheet_row_title_matching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The best fuzzy title match for sheet rows without a usable ID."""
+    from reelmeta.operators.fuzzy_match import match_titles
+    return match_titles(sources.sheets(spark, base_dir), canonical(spark, base_dir), merged(spark, base_dir))

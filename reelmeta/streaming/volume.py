@@ -21,6 +21,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmeta.functions.dedup import first_delivery
 from reelmeta.functions.patterns import utc_hour_start
 from reelmeta.functions.text import normalize_lookup_id
 from reelmeta.streaming.serving import LOOKUP_SCHEMA, _struct, request_stream
@@ -58,7 +59,7 @@ def hourly_volume_stream(spark: SparkSession, landing_dir: str, work: str,
     """Run the hourly volume stream over everything landed so far and return
     the output table: ``window_start, requests, distinct_ids``."""
     stream = request_stream(spark, landing_dir, _struct(LOOKUP_SCHEMA), "request_id", "requested_at",
-                            files_per_batch=files_per_batch)
+                            "received_at", files_per_batch=files_per_batch)
     pieces, out = os.path.join(work, "pieces"), os.path.join(work, "hours")
     q = (stream.writeStream.foreachBatch(_update_hours(pieces, out))
          .option("checkpointLocation", os.path.join(work, "checkpoint"))
@@ -75,7 +76,7 @@ def read_hours(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def hourly_volume(requests: DataFrame) -> DataFrame:
     """The same result computed in one batch, for comparison and backfills."""
-    r = requests.dropDuplicates(["request_id"])
+    r = first_delivery(requests, "request_id", "received_at")
     return (r.groupBy(utc_hour_start("requested_at").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_distinct(normalize_lookup_id("imdb_id")).alias("distinct_ids")))

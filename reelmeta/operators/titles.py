@@ -20,32 +20,33 @@ from reelmeta.sources.tables import scan_titles
 CANONICAL_COLUMNS = ("imdb_id", "title", "genre", "release_year", "company", "title_type")
 
 
-def clean_title_fields(scanned: DataFrame) -> DataFrame:
-    """Clean genre, year and company of scanned title rows (see
-    ``scan_titles``), keeping ``row_seq`` and the raw fields' canonical names."""
-    return scanned.select(
-        "row_seq", "imdb_id", "title",
-        clean_genre("genres").alias("genre"),
-        parse_year("year").alias("release_year"),
-        extract_company("companies").alias("company"),
-        "title_type",
-    )
-
-
-def latest_title_rows(titles: DataFrame, order_by: str | None = None) -> DataFrame:
+RAW_FIELDS = ("row_seq", "title", "title_type", "year", "genres", "companies")
+# The raw field each cleaned field is made from.
+SOURCE_OF = {"title": "title", "genre": "genres", "release_year": "year", "company": "companies",
+             "title_type": "title_type"}
+
+
+def latest_title_rows(titles: DataFrame, order_by: str | None = None,
+                      fields: tuple[str, ...] = RAW_FIELDS) -> DataFrame:
     """One raw scanned row per non-null, non-empty title ID: the version with
-    the greatest order value, taken whole."""
+    the greatest order value, taken whole (only ``fields`` are carried, so
+    callers needing a few fields do not sort the large ones)."""
     t = scan_titles(titles, order_by).where(is_nonempty("imdb_id"))
-    fields = ("row_seq", "title", "title_type", "year", "genres", "companies")
+    carried = tuple(dict.fromkeys(("row_seq",) + tuple(fields)))
     latest = t.groupBy("imdb_id").agg(
-        F.max_by(F.struct(*fields), F.col("row_seq")).alias("r"))
-    return latest.select("imdb_id", *[F.col(f"r.{f}").alias(f) for f in fields])
-
-
-def canonical_titles(titles: DataFrame, order_by: str | None = None) -> DataFrame:
-    """One cleaned row per title ID: ``imdb_id, title, genre, release_year,
-    company, title_type``. Cleaning runs after the reduction, once per title."""
-    return clean_title_fields(latest_title_rows(titles, order_by)).select(*CANONICAL_COLUMNS)
+        F.max_by(F.struct(*carried), F.col("row_seq")).alias("r"))
+    return latest.select("imdb_id", *[F.col(f"r.{f}").alias(f) for f in carried])
+
+
+def canonical_titles(titles: DataFrame, order_by: str | None = None,
+                     columns: tuple[str, ...] = CANONICAL_COLUMNS[1:]) -> DataFrame:
+    """One cleaned row per title ID: ``imdb_id`` and ``columns`` (by default
+    ``title, genre, release_year, company, title_type``). Cleaning runs
+    after the reduction, once per title."""
+    raw = latest_title_rows(titles, order_by, tuple(SOURCE_OF[c] for c in columns))
+    cleaners = {"title": F.col("title"), "genre": clean_genre("genres"), "release_year": parse_year("year"),
+                "company": extract_company("companies"), "title_type": F.col("title_type")}
+    return raw.select("imdb_id", *[cleaners[c].alias(c) for c in columns])
 
 
 def title_genres_cleaned(titles: DataFrame) -> DataFrame:

@@ -42,12 +42,12 @@ def program_title_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catalog_titles_without_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog titles the title source lacks."""
-    return ops.catalog_titles_without_source(merged(spark, base_dir), canonical(spark, base_dir))
+    return ops.catalog_titles_without_source(merged(spark, base_dir), canonical(spark, base_dir, ()))
 
 
 def genre_source_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog genre against title-source genre, per title in both."""
-    return ops.genre_source_disagreement(canonical(spark, base_dir), merged(spark, base_dir))
+    return ops.genre_source_disagreement(canonical(spark, base_dir, ("genre",)), merged(spark, base_dir))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

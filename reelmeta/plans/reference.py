@@ -9,8 +9,10 @@ from reelmeta.operators.titles import canonical_titles as reduce_titles
 from reelmeta.plans import sources
 
 
-def canonical(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reduce_titles(sources.titles(spark, base_dir))
+def canonical(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    if columns is None:
+        return reduce_titles(sources.titles(spark, base_dir))
+    return reduce_titles(sources.titles(spark, base_dir), columns=columns)
 
 
 def merged(spark: SparkSession, base_dir: str) -> DataFrame:

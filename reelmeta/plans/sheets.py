@@ -10,22 +10,26 @@ from reelmeta.plans import sql_text
 from reelmeta.plans.reference import canonical, merged
 
 
+# The title fields sheet enrichment reads.
+FILL_FIELDS = ("genre", "release_year")
+
+
 def _plan(spark: SparkSession, base_dir: str, overwrite: bool) -> DataFrame:
-    return ops.enrichment_plan(sources.sheets(spark, base_dir), canonical(spark, base_dir),
+    return ops.enrichment_plan(sources.sheets(spark, base_dir), canonical(spark, base_dir, FILL_FIELDS),
                                merged(spark, base_dir), overwrite)
 
 
 def enrich_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fill blank genre, year and status cells of every sheet row."""
     sheet = sources.sheets(spark, base_dir)
-    return ops.enrich_sheets(sheet, canonical(spark, base_dir), merged(spark, base_dir), False)
+    return ops.enrich_sheets(sheet, canonical(spark, base_dir, FILL_FIELDS), merged(spark, base_dir), False)
 
 
 def enrich_sheets_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overwrite mode: replace genre, year and status of eligible rows,
     never erasing a cell when the lookup has no value."""
     sheet = sources.sheets(spark, base_dir)
-    return ops.enrich_sheets(sheet, canonical(spark, base_dir), merged(spark, base_dir), True)
+    return ops.enrich_sheets(sheet, canonical(spark, base_dir, FILL_FIELDS), merged(spark, base_dir), True)
 
 
 def enrichment_counts_fill(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,13 +76,13 @@ def catalog_for_sheet_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sheet_rows_with_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every sheet row with the metadata of its key."""
-    return ops.sheet_rows_with_metadata(sources.sheets(spark, base_dir), canonical(spark, base_dir),
+    return ops.sheet_rows_with_metadata(sources.sheets(spark, base_dir), canonical(spark, base_dir, FILL_FIELDS),
                                         merged(spark, base_dir))
 
 
 def sheet_titles_missing_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable sheet IDs the title source does not know."""
-    return ops.sheet_titles_missing_metadata(sources.sheets(spark, base_dir), canonical(spark, base_dir))
+    return ops.sheet_titles_missing_metadata(sources.sheets(spark, base_dir), canonical(spark, base_dir, ()))
 
 
 def invalid_sheet_ids_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,10 +190,11 @@ FROM pairs LEFT JOIN merged m ON m.imdb_id = pairs.k GROUP BY sheet_id"""
 def enrich_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrich every submitted CSV text, or report why it cannot be."""
     from reelmeta.operators.payloads import enrich_payloads as run
-    return run(sources.payloads(spark, base_dir), canonical(spark, base_dir), merged(spark, base_dir))
+    return run(sources.payloads(spark, base_dir), canonical(spark, base_dir, FILL_FIELDS), merged(spark, base_dir))
 
 
 def sheet_row_title_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     """The best fuzzy title match for sheet rows without a usable ID."""
     from reelmeta.operators.fuzzy_match import match_titles
-    return match_titles(sources.sheets(spark, base_dir), canonical(spark, base_dir), merged(spark, base_dir))
+    return match_titles(sources.sheets(spark, base_dir), canonical(spark, base_dir, ("title", "release_year", "company")),
+                        merged(spark, base_dir))

@@ -27,7 +27,9 @@ def local_session(cores: int = 8, partitions: int | None = None, app: str = "ree
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(partitions or cores))
                .config("spark.driver.memory", "8g")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Small local tables still spread over the cores after a shuffle.
+               .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k"))
     for k, v in JOB_DEFAULTS.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()

@@ -80,12 +80,17 @@ def require_id_column(sheet: DataFrame, layout: SheetLayout) -> None:
 
 
 def key_metadata(keys: DataFrame, canonical: DataFrame, merged: DataFrame) -> DataFrame:
-    """Title and catalog fields for distinct keys ``(_key)``: one row each."""
+    """Title and catalog fields for distinct keys: one row each.
+
+    ``keys`` is a ``key_counts`` result; its row count ``_n`` is carried
+    along so this branch and the hot-key check read one and the same
+    shuffle of the keys."""
     titles = canonical.select(F.col("imdb_id").alias(KEY), F.col("genre").alias("_genre"),
                               F.col("release_year").alias("_year"))
     catalog = merged.select(F.col("imdb_id").alias(KEY), F.col("program_id").alias("_program_id"),
                             F.col("import_id").alias("_import_id"))
-    return keys.select(KEY).join(titles, KEY, "left").join(catalog, KEY, "left")
+    return (keys.select(KEY, F.col("_n").alias("_rows")).join(titles, KEY, "left")
+            .join(catalog, KEY, "left"))
 
 
 def _row_spread(sheet: DataFrame, layout: SheetLayout) -> list[Column]:
@@ -105,7 +110,8 @@ def enrichment_plan(sheet: DataFrame, canonical: DataFrame, merged: DataFrame,
     keyed = sheet.withColumn(KEY, sheet_key(q(layout.id)))
     counts = key_counts(keyed, KEY)
     meta = key_metadata(counts, canonical, merged)
-    joined = lookup_join(keyed, meta, KEY, spread=_row_spread(sheet, layout), counts=counts)
+    joined = lookup_join(keyed, meta, KEY, spread=_row_spread(sheet, layout), counts=counts,
+                         lookup_rows="_rows")
 
     genre_t, year_t, status_t = _targets(sheet, layout)
     eligible = F.col(KEY).isNotNull()

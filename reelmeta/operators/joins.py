@@ -38,25 +38,36 @@ def key_counts(facts: DataFrame, key: str) -> DataFrame:
     return facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
 
 
+def _salts_for(rows: Column, total: Column, partitions: int) -> Column:
+    """Salt values for a key with ``rows`` fact rows: 1 for a key within an
+    average partition, else enough to split it into partition-sized parts
+    (at most ``partitions``)."""
+    per_partition = F.greatest(total / F.lit(partitions), F.lit(1.0))
+    return F.when(rows > per_partition,
+                  F.least(F.lit(partitions), F.ceil(rows / per_partition))).otherwise(F.lit(1)).cast("int")
+
+
 def hot_keys(counts: DataFrame, key: str, partitions: int) -> DataFrame:
     """Keys whose rows alone exceed an average partition, with the number of
     salt values to split them into: ``(key, _salts)``, at most
     ``partitions`` rows."""
     total = counts.select(F.sum("_n")).scalar()
-    per_partition = F.greatest(total / F.lit(partitions), F.lit(1.0))
-    return (counts.where(F.col("_n") > per_partition)
-            .select(key, F.least(F.lit(partitions), F.ceil(F.col("_n") / per_partition))
-                    .cast("int").alias(SALTS)))
+    return (counts.select(key, _salts_for(F.col("_n"), total, partitions).alias(SALTS))
+            .where(F.col(SALTS) > 1))
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, spread: list[str | Column],
-                counts: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+                counts: DataFrame | None = None, partitions: int | None = None,
+                lookup_rows: str | None = None) -> DataFrame:
     """Left join ``facts`` to ``lookup`` (unique on ``key``) without hot tasks.
 
     ``spread`` names columns that vary between the rows of one key (for
     example the row's own ID); their hash picks the salt. ``counts`` may pass
     a ``key_counts`` result that the caller already computed, so the scan for
-    hot keys is shared. Every fact row appears once in the output.
+    hot keys is shared. When the lookup side was built from those counts,
+    ``lookup_rows`` names its column holding them, and the lookup side sizes
+    its own replication without joining the hot-key table. Every fact row
+    appears once in the output.
     """
     p = partitions or shuffle_partitions(facts)
     counts = counts if counts is not None else key_counts(facts, key)
@@ -68,7 +79,12 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, spread: list[str
         .when(F.col(key).isNull(), F.pmod(row_hash, F.lit(p)))
         .otherwise(F.lit(0)).cast("int"),
     ).drop(SALTS)
-    salted_lookup = lookup.join(hot, key, "left").withColumn(
+    if lookup_rows is not None:
+        total = counts.select(F.sum("_n")).scalar()
+        sized = lookup.withColumn(SALTS, _salts_for(F.coalesce(F.col(lookup_rows), F.lit(0)), total, p))
+    else:
+        sized = lookup.join(hot, key, "left")
+    salted_lookup = sized.withColumn(
         SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(SALTS), F.lit(1)) - 1))
     ).drop(SALTS)
     return salted_facts.join(salted_lookup, [key, SALT], "left").drop(SALT)

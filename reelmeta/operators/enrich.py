@@ -277,3 +277,21 @@ def fresh_returning_by_sheet(sheet: DataFrame, merged: DataFrame,
     ret = F.when(is_returning("program_id"), F.col("imdb_id"))
     fresh = F.when(~is_returning("program_id"), F.col("imdb_id"))
     return flagged.groupBy("sheet_id").agg(F.count(fresh).alias("fresh"), F.count(ret).alias("returning"))
+
+
+def sheet_fill_rates(sheet: DataFrame, plan: DataFrame, layout: SheetLayout = TABLE_LAYOUT,
+                     group: str = "sheet_id") -> DataFrame:
+    """Per sheet: rows, and for each target the blank cells before and after
+    fill-mode enrichment (``plan`` is a fill-mode ``enrichment_plan``)."""
+    genre_t, year_t, status_t = _targets(sheet, layout)
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for name, target, flag in (("genre", genre_t, "_w_genre"), ("year", year_t, "_w_year"),
+                               ("status", status_t, "_w_status")):
+        if target is None:
+            aggs += [F.lit(None).cast("bigint").alias(f"{name}_blank_before"),
+                     F.lit(None).cast("bigint").alias(f"{name}_blank_after")]
+            continue
+        blank = is_blank_cell(q(target))
+        aggs += [F.count_if(blank).alias(f"{name}_blank_before"),
+                 F.count_if(blank & ~F.col(flag)).alias(f"{name}_blank_after")]
+    return plan.groupBy(group).agg(*aggs)

@@ -193,8 +193,23 @@ def enrich_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return run(sources.payloads(spark, base_dir), canonical(spark, base_dir, FILL_FIELDS), merged(spark, base_dir))
 
 
+def sheet_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sheet, blank genre, year and status cells before and after filling."""
+    return ops.sheet_fill_rates(sources.sheets(spark, base_dir), _plan(spark, base_dir, False))
+
+
 def sheet_row_title_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     """The best fuzzy title match for sheet rows without a usable ID."""
     from reelmeta.operators.fuzzy_match import match_titles
     return match_titles(sources.sheets(spark, base_dir), canonical(spark, base_dir, ("title", "release_year", "company")),
                         merged(spark, base_dir))
+
+SHEET_FILL_RATES_SQL = _KEYED.replace("{ow}", "false") + f"""
+SELECT sheet_id, count(*) AS rows,
+  count(*) FILTER (WHERE {_T.blank('genres')}) AS genre_blank_before,
+  count(*) FILTER (WHERE {_T.blank('genres')} AND NOT w_genre) AS genre_blank_after,
+  count(*) FILTER (WHERE {_T.blank('release_year')}) AS year_blank_before,
+  count(*) FILTER (WHERE {_T.blank('release_year')} AND NOT w_year) AS year_blank_after,
+  count(*) FILTER (WHERE {_T.blank('fresh_vs_returning')}) AS status_blank_before,
+  count(*) FILTER (WHERE {_T.blank('fresh_vs_returning')} AND NOT w_status) AS status_blank_after
+FROM plan GROUP BY sheet_id"""

@@ -55,16 +55,19 @@ def _update_hours(pieces_dir: str, out_dir: str):
 
 
 def hourly_volume_stream(spark: SparkSession, landing_dir: str, work: str,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None, every: str | None = None):
     """Run the hourly volume stream over everything landed so far and return
-    the output table: ``window_start, requests, distinct_ids``."""
+    the output table: ``window_start, requests, distinct_ids``. With
+    ``every``, start it as a continuous service at that trigger interval and
+    return the running query instead (read the table with ``read_hours``)."""
     stream = request_stream(spark, landing_dir, _struct(LOOKUP_SCHEMA), "request_id", "requested_at",
                             "received_at", files_per_batch=files_per_batch)
     pieces, out = os.path.join(work, "pieces"), os.path.join(work, "hours")
-    q = (stream.writeStream.foreachBatch(_update_hours(pieces, out))
-         .option("checkpointLocation", os.path.join(work, "checkpoint"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    writer = (stream.writeStream.foreachBatch(_update_hours(pieces, out))
+              .option("checkpointLocation", os.path.join(work, "checkpoint")))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
     return read_hours(spark, out)
 
 

@@ -80,3 +80,23 @@ def test_replayed_batch_is_not_doubled(spark, tables):
     write(req, 0)
     assert spark.read.parquet(out).count() == req.count()
     assert titles.count() and catalog.count()
+
+
+def test_continuous_service_answers_new_files(spark, tables):
+    d = tables["small"]
+    run = tempfile.mkdtemp(prefix="reelmeta-stream-")
+    landing, work = os.path.join(run, "in"), os.path.join(run, "work")
+    req = spark.read.parquet(os.path.join(d, "title_lookups.parquet"))
+    titles = spark.read.parquet(os.path.join(d, "title_essentials.parquet"))
+    catalog = spark.read.parquet(os.path.join(d, "content_info.parquet"))
+    first, second = _split(req, "received_at")
+    _land(req, landing, [first])
+    q = serving.serve_title_lookups(spark, landing, titles, catalog, work, every="1 second")
+    try:
+        q.processAllAvailable()
+        _land(req, landing, [second])
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = spark_rows(serving.read_answers(spark, os.path.join(work, "answers"), serving.PROFILE_SCHEMA))
+    assert sorted(got, key=repr) == sorted(spark_rows(lookups.title_profiles_from_requests(spark, d)), key=repr)

@@ -36,11 +36,12 @@ def strip_ws(c: Column | str) -> Column:
     return F.trim(col_of(c), F.lit(WHITESPACE))
 
 
-def is_blank_cell(c: Column | str) -> Column:
+def is_blank_cell(c: Column | str, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """True for a sheet cell that enrichment may fill: null, whitespace-only,
-    or exactly one of the ``NULL_TOKENS``."""
+    or exactly one of ``null_tokens``."""
     c = col_of(c)
-    return c.isNull() | (strip_ws(c) == F.lit("")) | c.isin(*NULL_TOKENS)
+    blank = c.isNull() | (strip_ws(c) == F.lit(""))
+    return blank | c.isin(*null_tokens) if null_tokens else blank
 
 
 def is_nonempty(c: Column | str) -> Column:

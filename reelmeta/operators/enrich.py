@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmeta.functions.parse import is_returning, status_of
-from reelmeta.functions.text import is_blank_cell, is_nonempty, sheet_key, strip_ws
+from reelmeta.functions.text import NULL_TOKENS, is_blank_cell, is_nonempty, sheet_key, strip_ws
 from reelmeta.operators.joins import key_counts, lookup_join
 
 KEY = "_key"
@@ -99,12 +99,14 @@ def _row_spread(sheet: DataFrame, layout: SheetLayout) -> list[Column]:
 
 
 def enrichment_plan(sheet: DataFrame, canonical: DataFrame, merged: DataFrame,
-                    overwrite: bool = False, layout: SheetLayout = TABLE_LAYOUT) -> DataFrame:
+                    overwrite: bool = False, layout: SheetLayout = TABLE_LAYOUT,
+                    null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Every sheet row with its key, looked-up values and write decisions.
 
     Adds ``_key, _genre, _year, _program_id, _import_id`` and, per target,
     ``_w_genre, _w_year, _w_status`` (booleans) and ``_new_genre, _new_year,
-    _new_status`` (the text that would be written).
+    _new_status`` (the text that would be written). ``null_tokens`` are the
+    cell texts that count as blank besides null and whitespace.
     """
     require_id_column(sheet, layout)
     keyed = sheet.withColumn(KEY, sheet_key(q(layout.id)))
@@ -120,7 +122,7 @@ def enrichment_plan(sheet: DataFrame, canonical: DataFrame, merged: DataFrame,
     def may_write(target: str | None) -> Column:
         if target is None:
             return F.lit(False)
-        return eligible & (ow | is_blank_cell(q(target)))
+        return eligible & (ow | is_blank_cell(q(target), null_tokens))
 
     new_year = F.col("_year").cast("string")
     new_status = status_of("_program_id")
@@ -152,9 +154,10 @@ def enriched_from_plan(plan: DataFrame, sheet_columns: list[str],
 
 
 def enrich_sheets(sheet: DataFrame, canonical: DataFrame, merged: DataFrame,
-                  overwrite: bool = False, layout: SheetLayout = TABLE_LAYOUT) -> DataFrame:
+                  overwrite: bool = False, layout: SheetLayout = TABLE_LAYOUT,
+                  null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """The enriched sheet rows: same rows (repeats kept) and columns."""
-    plan = enrichment_plan(sheet, canonical, merged, overwrite, layout)
+    plan = enrichment_plan(sheet, canonical, merged, overwrite, layout, null_tokens)
     return enriched_from_plan(plan, sheet.columns, layout)
 
 

@@ -70,3 +70,9 @@ def test_cleaning_over_whole_title_table(spark, tables, folder):
         assert r.g == rules.genre(r.genres)
         assert r.c == rules.company(r.companies)
         assert r.y == rules.integer(r.year)
+
+
+def test_blank_tokens_are_a_parameter(spark):
+    df = spark.createDataFrame([("TBD",), ("N/A",), (" ",)], "c string")
+    got = [r.b for r in df.select(is_blank_cell("c", ("TBD",)).alias("b")).collect()]
+    assert got == [True, False, True]

@@ -49,4 +49,5 @@ def reference_sql() -> dict[str, str]:
         "ranked_title_matches": search.RANKED_TITLE_MATCHES_SQL,
         "search_hit_counts": search.SEARCH_HIT_COUNTS_SQL,
         "zero_result_searches": search.ZERO_RESULT_SEARCHES_SQL,
+        "sheet_id_suggestions": search.SHEET_ID_SUGGESTIONS_SQL,
     }

@@ -7,7 +7,6 @@ session does not set it already.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -66,11 +65,3 @@ def work_dir(spark: SparkSession) -> str:
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path
 
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the work folder for one run of one job."""
-    base = work_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base) if os.path.isdir(base) else os.path.join(
-        base, f"{name}-{os.getpid()}-{id(spark)}")

@@ -79,18 +79,23 @@ def require_id_column(sheet: DataFrame, layout: SheetLayout) -> None:
         raise MissingIdColumnError(f"sheet must have a {layout.id!r} column")
 
 
-def key_metadata(keys: DataFrame, canonical: DataFrame, merged: DataFrame) -> DataFrame:
+def key_metadata(keys: DataFrame, canonical: DataFrame | None, merged: DataFrame) -> DataFrame:
     """Title and catalog fields for distinct keys: one row each.
 
     ``keys`` is a ``key_counts`` result; its row count ``_n`` is carried
     along so this branch and the hot-key check read one and the same
-    shuffle of the keys."""
-    titles = canonical.select(F.col("imdb_id").alias(KEY), F.col("genre").alias("_genre"),
-                              F.col("release_year").alias("_year"))
+    shuffle of the keys. Without ``canonical`` (jobs that only compare
+    catalog fields) the title join is skipped and its fields are null."""
     catalog = merged.select(F.col("imdb_id").alias(KEY), F.col("program_id").alias("_program_id"),
                             F.col("import_id").alias("_import_id"))
-    return (keys.select(KEY, F.col("_n").alias("_rows")).join(titles, KEY, "left")
-            .join(catalog, KEY, "left"))
+    meta = keys.select(KEY, F.col("_n").alias("_rows"))
+    if canonical is None:
+        meta = meta.select("*", F.lit(None).cast("string").alias("_genre"), F.lit(None).cast("int").alias("_year"))
+    else:
+        titles = canonical.select(F.col("imdb_id").alias(KEY), F.col("genre").alias("_genre"),
+                                  F.col("release_year").alias("_year"))
+        meta = meta.join(titles, KEY, "left")
+    return meta.join(catalog, KEY, "left")
 
 
 def _row_spread(sheet: DataFrame, layout: SheetLayout) -> list[Column]:
@@ -98,7 +103,7 @@ def _row_spread(sheet: DataFrame, layout: SheetLayout) -> list[Column]:
     return [q(c) for c in (ids or sheet.columns)]
 
 
-def enrichment_plan(sheet: DataFrame, canonical: DataFrame, merged: DataFrame,
+def enrichment_plan(sheet: DataFrame, canonical: DataFrame | None, merged: DataFrame,
                     overwrite: bool = False, layout: SheetLayout = TABLE_LAYOUT,
                     null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Every sheet row with its key, looked-up values and write decisions.

@@ -42,14 +42,20 @@ def enrichment_counts_overwrite(spark: SparkSession, base_dir: str) -> DataFrame
     return ops.enrichment_counts(_plan(spark, base_dir, True))
 
 
+def _catalog_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The enrichment plan without title fields, for jobs comparing only
+    catalog fields."""
+    return ops.enrichment_plan(sources.sheets(spark, base_dir), None, merged(spark, base_dir), False)
+
+
 def studio_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sheet rows whose studio differs from the catalog import label."""
-    return ops.studio_mismatches(_plan(spark, base_dir, False))
+    return ops.studio_mismatches(_catalog_plan(spark, base_dir))
 
 
 def studio_mismatch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Studio mismatch pairs with row and title counts."""
-    return ops.studio_mismatch_summary(ops.studio_mismatches(_plan(spark, base_dir, False)))
+    return ops.studio_mismatch_summary(ops.studio_mismatches(_catalog_plan(spark, base_dir)))
 
 
 def overwrite_change_preview(spark: SparkSession, base_dir: str) -> DataFrame:

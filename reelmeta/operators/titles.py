@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelmeta.functions.json_fields import (
     clean_genre, company_is_unparsable, extract_company, genre_is_unparsable)
 from reelmeta.functions.parse import parse_year
-from reelmeta.functions.text import has_tt_prefix, is_nonempty, strip_ws
+from reelmeta.functions.text import is_nonempty, strip_ws
 from reelmeta.sources.tables import scan_titles
 
 CANONICAL_COLUMNS = ("imdb_id", "title", "genre", "release_year", "company", "title_type")
@@ -69,8 +69,9 @@ def title_company_extracted(titles: DataFrame) -> DataFrame:
 
 def valid_title_rows(titles: DataFrame, id_column: str = "titleId") -> DataFrame:
     """Title rows whose ID is usable for lookups (starts with lowercase
-    ``tt``; not trimmed), all columns unchanged."""
-    return titles.where(has_tt_prefix(id_column))
+    ``tt``; not trimmed), all columns unchanged. A plain prefix test (null
+    drops the row) so the filter is pushed into the Parquet scan."""
+    return titles.where(F.col(id_column).startswith("tt"))
 
 
 def titles_by_year(titles: DataFrame, year: int | None) -> DataFrame:

@@ -77,7 +77,7 @@ def predict_missing_genres(canonical: DataFrame, merged: DataFrame) -> DataFrame
 
 def held_out_accuracy(labelled: DataFrame, fraction: float = 0.2, seed: int = 7) -> tuple[float, float]:
     """``(model accuracy, majority-class accuracy)`` on a held-out split of
-    the labelled titles, to judge whether the model beats guessing."""
+    the labelled titles, to tell whether the model beats guessing."""
     known = labelled.where(F.col("label").isNotNull())
     test, train = known.randomSplit([fraction, 1 - fraction], seed)
     model = train_genre_model(train)

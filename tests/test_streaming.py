@@ -100,3 +100,19 @@ def test_continuous_service_answers_new_files(spark, tables):
         q.stop()
     got = spark_rows(serving.read_answers(spark, os.path.join(work, "answers"), serving.PROFILE_SCHEMA))
     assert sorted(got, key=repr) == sorted(spark_rows(lookups.title_profiles_from_requests(spark, d)), key=repr)
+
+
+def test_hourly_volume_restarts_without_double_counting(spark, tables):
+    d = tables["odd"]
+    run = tempfile.mkdtemp(prefix="reelmeta-stream-")
+    landing, work = os.path.join(run, "in"), os.path.join(run, "work")
+    req = spark.read.parquet(os.path.join(d, "title_lookups.parquet"))
+    first, second = _split(req, "received_at")
+    _land(req, landing, [first])
+    volume.hourly_volume_stream(spark, landing, work, 1)
+    # Late copies of answered requests and the rest of the stream arrive after the stop.
+    _land(req.where(first).limit(20), landing, [F.lit(True)])
+    _land(req, landing, [second])
+    done = volume.hourly_volume_stream(spark, landing, work, 1)
+    want = volume.hourly_volume(req)
+    assert sorted(spark_rows(done), key=repr) == sorted(spark_rows(want), key=repr)

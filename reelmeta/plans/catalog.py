@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmeta.operators import catalog as ops
+from reelmeta.operators.identity import title_identity_clusters as identity_clusters
 from reelmeta.plans import sources
 from reelmeta.plans import sql_text
 from reelmeta.plans.reference import canonical, merged
@@ -97,5 +98,4 @@ WHERE c.genre IS NOT NULL AND m.primary_genre IS NOT NULL"""
 
 def title_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title IDs and program numbers linked by the catalog, as clusters."""
-    from reelmeta.operators.identity import title_identity_clusters as clusters
-    return clusters(sources.catalog(spark, base_dir))
+    return identity_clusters(sources.catalog(spark, base_dir))

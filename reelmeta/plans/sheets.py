@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmeta.operators import enrich as ops
+from reelmeta.operators.fuzzy_match import match_titles
+from reelmeta.operators.payloads import enrich_payloads as run_payloads
 from reelmeta.plans import sources
 from reelmeta.plans import sql_text
 from reelmeta.plans.reference import canonical, merged
@@ -195,8 +197,7 @@ FROM pairs LEFT JOIN merged m ON m.imdb_id = pairs.k GROUP BY sheet_id"""
 
 def enrich_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrich every submitted CSV text, or report why it cannot be."""
-    from reelmeta.operators.payloads import enrich_payloads as run
-    return run(sources.payloads(spark, base_dir), canonical(spark, base_dir, FILL_FIELDS), merged(spark, base_dir))
+    return run_payloads(sources.payloads(spark, base_dir), canonical(spark, base_dir, FILL_FIELDS), merged(spark, base_dir))
 
 
 def sheet_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,7 +207,6 @@ def sheet_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sheet_row_title_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     """The best fuzzy title match for sheet rows without a usable ID."""
-    from reelmeta.operators.fuzzy_match import match_titles
     return match_titles(sources.sheets(spark, base_dir), canonical(spark, base_dir, ("title", "release_year", "company")),
                         merged(spark, base_dir))
 

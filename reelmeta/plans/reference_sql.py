@@ -42,6 +42,8 @@ def reference_sql() -> dict[str, str]:
         "unresolved_program_requests": lookups.UNRESOLVED_PROGRAM_REQUESTS_SQL,
         "top_requested_titles_daily": lookups.TOP_REQUESTED_TITLES_DAILY_SQL,
         "search_volume_by_term": lookups.SEARCH_VOLUME_BY_TERM_SQL,
+        "profiles_json_export": lookups.PROFILES_JSON_EXPORT_SQL,
+        "search_results_json_export": search.SEARCH_RESULTS_JSON_EXPORT_SQL,
         "request_lateness_daily": lookups.REQUEST_LATENESS_DAILY_SQL,
         "sheet_fill_rates": sheets.SHEET_FILL_RATES_SQL,
         "search_titles_batch": search.SEARCH_TITLES_BATCH_SQL,

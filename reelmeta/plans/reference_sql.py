@@ -45,6 +45,7 @@ def reference_sql() -> dict[str, str]:
         "profiles_json_export": lookups.PROFILES_JSON_EXPORT_SQL,
         "search_results_json_export": search.SEARCH_RESULTS_JSON_EXPORT_SQL,
         "request_lateness_daily": lookups.REQUEST_LATENESS_DAILY_SQL,
+        "approx_heavy_title_requests": lookups.APPROX_HEAVY_TITLE_REQUESTS_SQL,
         "sheet_fill_rates": sheets.SHEET_FILL_RATES_SQL,
         "search_titles_batch": search.SEARCH_TITLES_BATCH_SQL,
         "title_contains_matches": search.TITLE_CONTAINS_MATCHES_SQL,

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from reelmeta.functions.dedup import first_delivery
 from reelmeta.functions.patterns import utc_hour_start
-from reelmeta.functions.text import normalize_lookup_id
+from reelmeta.functions.text import WHITESPACE, normalize_lookup_id
 from reelmeta.streaming.serving import LOOKUP_SCHEMA, _struct, request_stream
 
 _HOUR_MICROS = 3_600_000_000
@@ -83,3 +83,17 @@ def hourly_volume(requests: DataFrame) -> DataFrame:
     return (r.groupBy(utc_hour_start("requested_at").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_distinct(normalize_lookup_id("imdb_id")).alias("distinct_ids")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) of
+# the hourly volume the stream keeps current.
+_WS = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
+_ID = f"trim(imdb_id, {_WS})"
+HOURLY_VOLUME_SQL = f"""
+SELECT date_trunc('hour', requested_at) AS window_start, count(*) AS requests,
+  count(DISTINCT CASE WHEN {_ID} IS NULL OR {_ID} = '' THEN NULL
+                      WHEN starts_with({_ID}, 'tt') THEN {_ID} ELSE 'tt' || {_ID} END) AS distinct_ids
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+        ORDER BY received_at NULLS FIRST, imdb_id NULLS FIRST, requested_at NULLS FIRST) AS rn
+      FROM title_lookups) f
+WHERE rn = 1 GROUP BY 1"""

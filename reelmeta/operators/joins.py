@@ -29,8 +29,14 @@ SALTS = "_salts"
 
 
 def shuffle_partitions(df: DataFrame) -> int:
-    conf = df.sparkSession.conf
-    return int(conf.get("spark.sql.shuffle.partitions", "200") or 200)
+    """The session's shuffle partition count; where it is not a number (some
+    platforms let it be chosen automatically) the cluster's default
+    parallelism."""
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200") or "200"
+    try:
+        return max(1, int(value))
+    except ValueError:
+        return max(1, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def key_counts(facts: DataFrame, key: str) -> DataFrame:

@@ -123,5 +123,10 @@ def same_name_titles(canonical: DataFrame) -> DataFrame:
 
 def _casefold(c):
     """Unicode full case folding as far as Spark's built-ins reach: lower-case
-    after upper-casing maps the special folds (``ß`` -> ``ss``, final sigma)."""
-    return F.lower(F.upper(c))
+    after upper-casing applies the expanding folds (``ß`` -> ``ss``,
+    ligatures), then the two folds that lower-casing keeps apart are
+    applied: final sigma to sigma, capital sharp s's lower form to ``ss``."""
+    # Catalyst simplifies lower(upper(x)) to lower(x); the whole-string
+    # substr between them keeps the upper-casing step.
+    folded = F.lower(F.substr(F.upper(c), F.lit(1)))
+    return F.replace(F.replace(folded, F.lit("ς"), F.lit("σ")), F.lit("ß"), F.lit("ss"))

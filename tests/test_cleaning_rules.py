@@ -3,6 +3,8 @@ same rules, over hand-built edge cases and the whole title tables."""
 
 import os
 
+from pyspark.sql import functions as F
+
 import pytest
 
 import rules
@@ -76,3 +78,31 @@ def test_blank_tokens_are_a_parameter(spark):
     df = spark.createDataFrame([("TBD",), ("N/A",), (" ",)], "c string")
     got = [r.b for r in df.select(is_blank_cell("c", ("TBD",)).alias("b")).collect()]
     assert got == [True, False, True]
+
+
+def _python_name_key(title):
+    import re as _re
+    return _re.sub(r"\s+", " ", title.casefold()).strip()
+
+
+def test_name_keys_follow_python_case_folding(spark, tables):
+    from reelmeta.operators.titles import same_name_titles
+    # Made-up titles for the test: sharp s, final sigma, ligature, Cyrillic, padding.
+    rows = [("tt1", "Straße  Zeit", 2000), ("tt2", "STRASSE zeit", 2000), ("tt3", "ΟΔΥΣΣΕΥΣ", 1990),
+            ("tt4", "οδυσσευς", 1990), ("tt5", "ﬁlm\tnoir ", 1980), ("tt6", "FILM NOIR", 1980),
+            ("tt7", "Ёлка", 2001), ("tt8", "ёЛКА", 2001), ("tt9", "solo", 2001)]
+    canon = spark.createDataFrame(rows, "imdb_id string, title string, release_year int")
+    got = {(r.name_key, r.release_year): r.ids for r in same_name_titles(canon).collect()}
+    want = {}
+    for i, t, y in rows:
+        want.setdefault((_python_name_key(t), y), []).append(i)
+    assert got == {k: sorted(v) for k, v in want.items() if len(v) >= 2}
+    for folder in ("small", "odd"):
+        titles = spark.read.parquet(os.path.join(tables[folder], "title_essentials.parquet"))
+        keyed = titles.where("originalTitle IS NOT NULL").select(
+            "originalTitle", F.lit(1).alias("release_year"), F.col("titleId").alias("imdb_id"))
+        from reelmeta.operators.titles import _casefold
+        from reelmeta.functions.text import strip_ws
+        rows = keyed.select("originalTitle", strip_ws(F.regexp_replace(_casefold(F.col("originalTitle")),
+                                                                       r"(?U)\s+", " ")).alias("k")).collect()
+        assert all(r.k == _python_name_key(r.originalTitle) for r in rows)

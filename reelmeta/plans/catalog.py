@@ -8,7 +8,7 @@ from reelmeta.operators import catalog as ops
 from reelmeta.operators.identity import title_identity_clusters as identity_clusters
 from reelmeta.plans import sources
 from reelmeta.plans import sql_text
-from reelmeta.plans.reference import canonical, merged
+from reelmeta.plans.lookup_tables import canonical, merged
 
 
 def merged_catalog(spark: SparkSession, base_dir: str) -> DataFrame:

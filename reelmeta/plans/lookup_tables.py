@@ -1,4 +1,4 @@
-"""Where each job's reduced tables are rebuilt from the raw sources."""
+"""The reduced title and catalog tables that jobs look values up in."""
 
 from __future__ import annotations
 

@@ -9,7 +9,7 @@ from reelmeta.operators.fuzzy_match import match_titles
 from reelmeta.operators.payloads import enrich_payloads as run_payloads
 from reelmeta.plans import sources
 from reelmeta.plans import sql_text
-from reelmeta.plans.reference import canonical, merged
+from reelmeta.plans.lookup_tables import canonical, merged
 
 
 # The title fields sheet enrichment reads.

@@ -15,7 +15,7 @@ from reelmeta.operators.genre_model import held_out_accuracy, labelled_titles, p
 from reelmeta.operators.identity import title_identity_clusters
 from reelmeta.operators.joins import hot_keys, key_counts, lookup_join
 from reelmeta.operators.search import search_titles_batch, title_contains_matches
-from reelmeta.plans.reference import canonical, merged
+from reelmeta.plans.lookup_tables import canonical, merged
 
 
 def _union_find_clusters(rows):

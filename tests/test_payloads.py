@@ -8,7 +8,7 @@ import pytest
 import rules
 from reelmeta.operators.payloads import enrich_payloads
 from reelmeta.plans import sheets
-from reelmeta.plans.reference import canonical, merged
+from reelmeta.plans.lookup_tables import canonical, merged
 
 
 def lookups(spark, folder):

@@ -13,7 +13,7 @@ from reelmeta.operators import enrich
 from reelmeta.operators.catalog import merged_catalog
 from reelmeta.operators.search import search_title_single, search_titles_batch
 from reelmeta.operators.titles import canonical_titles
-from reelmeta.plans.reference import canonical, merged
+from reelmeta.plans.lookup_tables import canonical, merged
 
 SHEET = ("sheet_id bigint, row_no int, imdb_id string, title string, genres string, primary_genre string, "
          "release_year string, fresh_vs_returning string, studio string, notes string")

@@ -9,8 +9,8 @@ Storage is copy-on-write at bucket granularity on plain Parquet. Rows are
 hash-partitioned into ``buckets`` by key. Applying batch ``n`` rewrites only
 the buckets its keys touch (old bucket rows plus the batch, merged by key)
 into ``v=<n>/bucket=<b>``, then commits a manifest naming, for every
-bucket, the version holding it. Readers follow the latest committed
-manifest, so a stop between the data write and the commit leaves the table
+bucket, the version holding it; a manifest counts once its ``_SUCCESS``
+marker is written. Readers follow the latest committed manifest, so a stop between the data write and the commit leaves the table
 as it was, and re-running the batch redoes the same work. Untouched buckets
 are never copied, so a batch costs the size of what it touches, not of the
 table.
@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +45,19 @@ class BucketedUpsertTable:
         return os.path.join(self.path, "manifests", f"v={version}")
 
     def committed_versions(self) -> list[int]:
-        try:
-            m = self.spark.read.json(os.path.join(self.path, "manifests"))
-        except AnalysisException:
+        """Versions whose manifest write completed (its ``_SUCCESS`` marker
+        exists), found by listing folder names, not by reading manifests."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, "manifests"))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
             return []
-        return sorted(r[0] for r in m.select("v").distinct().collect())
+        versions = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                versions.append(int(name[2:]))
+        return sorted(versions)
 
     def latest_version(self) -> int | None:
         versions = self.committed_versions()

@@ -48,3 +48,19 @@ def test_title_index_restarts_after_last_applied_batch(spark, tables):
         again.apply(upsert.title_rows_stored(part), v)
     got = sorted(spark_rows(upsert.titles_view(again.read())), key=repr)
     assert got == sorted(spark_rows(canonical_titles(titles)), key=repr)
+
+
+def test_half_written_manifest_is_ignored(spark, tables):
+    d = tables["small"]
+    catalog = spark.read.parquet(os.path.join(d, "content_info.parquet"))
+    path = os.path.join(tempfile.mkdtemp(prefix="reelmeta-upsert-"), "t")
+    table = upsert.catalog_upsert_table(spark, path, buckets=4)
+    table.apply(upsert.catalog_rows_stored(catalog), 0)
+    before = sorted(spark_rows(table.read()), key=repr)
+    # A stop during the next commit leaves a manifest folder without its marker.
+    broken = os.path.join(path, "manifests", "v=1")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-00000.json"), "w", encoding="utf-8") as f:
+        f.write('{"bucket":0,"version":1}\n')
+    assert table.latest_version() == 0
+    assert sorted(spark_rows(table.read()), key=repr) == before

@@ -99,3 +99,25 @@ WHERE c.genre IS NOT NULL AND m.primary_genre IS NOT NULL"""
 def title_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title IDs and program numbers linked by the catalog, as clusters."""
     return identity_clusters(sources.catalog(spark, base_dir))
+
+# Connected components stated as reachability (quadratic per component, so
+# only a statement of the result for checking).
+TITLE_IDENTITY_CLUSTERS_SQL = f"""WITH RECURSIVE
+parsed AS (SELECT {_T.strip('program_imdb_id')} AS a, {_T.strip('imdb_id')} AS b,
+  {_T.parse_int('program_id', 'BIGINT')} AS pid FROM content_info),
+linked AS (SELECT list_distinct(list_filter([
+    CASE WHEN starts_with(a, 'tt') THEN 't:' || a END,
+    CASE WHEN starts_with(b, 'tt') THEN 't:' || b END,
+    CASE WHEN pid IS NOT NULL AND pid <> 0 THEN 'p:' || CAST(pid AS VARCHAR) END], lambda x: x IS NOT NULL)) AS nodes
+  FROM parsed),
+star AS (SELECT unnest(nodes) AS src, list_min(nodes) AS dst FROM linked WHERE len(nodes) > 0),
+edges AS (SELECT src, dst FROM star WHERE src <> dst UNION SELECT dst, src FROM star WHERE src <> dst),
+nodes AS (SELECT DISTINCT unnest(nodes) AS node FROM linked),
+reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT r.node, e.dst FROM reach r JOIN edges e ON e.src = r.other),
+component AS (SELECT node, min(other) AS label FROM reach GROUP BY node),
+titles AS (SELECT substr(node, 3) AS imdb_id, label FROM component WHERE starts_with(node, 't:'))
+SELECT imdb_id, min(imdb_id) OVER (PARTITION BY label) AS cluster_id,
+  count(*) OVER (PARTITION BY label) AS cluster_size FROM titles"""

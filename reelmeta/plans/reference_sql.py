@@ -23,6 +23,7 @@ def reference_sql() -> dict[str, str]:
         "program_title_resolution": catalog.PROGRAM_TITLE_RESOLUTION_SQL,
         "catalog_titles_without_source": catalog.CATALOG_TITLES_WITHOUT_SOURCE_SQL,
         "genre_source_disagreement": catalog.GENRE_SOURCE_DISAGREEMENT_SQL,
+        "title_identity_clusters": catalog.TITLE_IDENTITY_CLUSTERS_SQL,
         "enrich_sheets": sheets.ENRICH_SHEETS_SQL,
         "enrich_sheets_overwrite": sheets.ENRICH_SHEETS_OVERWRITE_SQL,
         "enrichment_counts_fill": sheets.ENRICHMENT_COUNTS_FILL_SQL,
@@ -53,4 +54,5 @@ def reference_sql() -> dict[str, str]:
         "search_hit_counts": search.SEARCH_HIT_COUNTS_SQL,
         "zero_result_searches": search.ZERO_RESULT_SEARCHES_SQL,
         "sheet_id_suggestions": search.SHEET_ID_SUGGESTIONS_SQL,
+        "search_title_single": search.SEARCH_TITLE_SINGLE_SQL,
     }

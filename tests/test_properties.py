@@ -2,6 +2,8 @@
 and untouched cells are kept, overwrite mode is idempotent, partitioning
 does not change results, and a single search equals the batch search."""
 
+import csv
+import io
 import os
 
 from hypothesis import HealthCheck, given, settings
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from reelmeta.operators import enrich
 from reelmeta.operators.catalog import merged_catalog
+from reelmeta.operators.payloads import enrich_payloads
 from reelmeta.operators.search import search_title_single, search_titles_batch
 from reelmeta.operators.titles import canonical_titles
 from reelmeta.plans.lookup_tables import canonical, merged
@@ -74,3 +77,29 @@ def test_single_search_equals_batch_per_term(spark, tables):
         single = [tuple(x) for x in search_title_single(t, r.term, r.year, k).collect()]
         want = [(b.rank, b.imdb_id, b.title, b.year, b.genre, b.type) for b in batch if b.query_id == qid]
         assert sorted(single) == sorted(want), r.term
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(IDS), st.sampled_from(CELLS), st.sampled_from(CELLS),
+                               st.sampled_from(CELLS), st.booleans()), min_size=1, max_size=12),
+       overwrite=st.booleans())
+def test_payload_enrichment_equals_sheet_enrichment(spark, tables, rows, overwrite):
+    d = tables["small"]
+    canon, merg = canonical(spark, d), merged(spark, d)
+    header = ["IMDB ID", "Title", "Genre(s)", "Release Year", "Fresh vs. Returning"]
+    # Made-up sheet lines for the test; None cells are written empty.
+    lines = [[i or "", f"t{n}", g or "", y or "", f or ""] for n, (i, g, y, f, _) in enumerate(rows)]
+    buf = io.StringIO()
+    csv.writer(buf, lineterminator="\n").writerows([header] + lines)
+    payload = spark.createDataFrame([(1, buf.getvalue(), overwrite)],
+                                    "payload_id bigint, csv_text string, overwrite_existing boolean")
+    text = enrich_payloads(payload, canon, merg).first().csv_text
+    got = list(csv.reader(io.StringIO(text, newline="")))[1:]
+    table = spark.createDataFrame([(n, *line) for n, line in enumerate(lines)],
+                                  "line int, `IMDB ID` string, Title string, `Genre(s)` string, "
+                                  "`Release Year` string, `Fresh vs. Returning` string")
+    layout = enrich.SheetLayout(id="IMDB ID", genre_targets=("Genre(s)", "Primary Genre"), year="Release Year",
+                                status="Fresh vs. Returning", studio="Studio", row_id=("line",))
+    want = [list(r)[1:] for r in sorted(enrich.enrich_sheets(table, canon, merg, overwrite, layout).collect(),
+                                        key=lambda r: r.line)]
+    assert got == want

@@ -55,3 +55,16 @@ def test_payload_edge_cases(spark, tables):
     assert got[1] == (None, "csv_content is required")
     assert got[2] == (None, "CSV must have 'IMDB ID' column")
     assert got[3] == ("IMDB ID,Release Year\r\n\"none\",\r\n", None)
+
+
+def test_short_lines_pad_only_to_written_cells(spark, tables):
+    d = tables["small"]
+    # Made-up payloads for the test: data lines shorter than the header.
+    texts = [(1, "IMDB ID,Title,Genre(s),Release Year,Fresh vs. Returning\ntt0917263\nnot-an-id,x\n", False),
+             (2, "IMDB ID,Fresh vs. Returning,Genre(s)\ntt0917263,\n", True)]
+    df = spark.createDataFrame(texts, "payload_id bigint, csv_text string, overwrite_existing boolean")
+    got = {r.payload_id: (r.csv_text, r.error) for r in
+           enrich_payloads(df, canonical(spark, d), merged(spark, d)).collect()}
+    find = lookups(spark, d)
+    for pid, text, ow in texts:
+        assert got[pid] == rules.enrich_payload(text, ow, find), pid

@@ -26,7 +26,7 @@ from reelmeta.llm.text_batches import text_slices
 CAPACITY = 4096
 SHORTEST_CUT = 16
 END_OF_DOCUMENT = 2
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 700_000
 SEQUENCES_PER_TASK_BITS = 40
 
 

@@ -99,15 +99,38 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
 
 
-def window_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(hashes, text)``: a hash for every run of ``size`` words that lies
-    within one text, and the index of its text."""
+def window_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(hashes, text, at)``: a hash for every run of ``size`` words that lies
+    within one text, the index of its text, and the index of its first word."""
     count = len(words) - size + 1
     if count <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     total = np.zeros(count, np.uint64)
     for k in range(size):
         total = total * _MULTIPLIER + words[k:k + count]
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))[:count]
-    whole = np.arange(count) + size <= first[text + 1]
-    return mixed(total[whole]), text[whole]
+    at = np.flatnonzero(np.arange(count) + size <= first[text + 1])
+    return mixed(total[at]), text[at], at
+
+
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[65:91] += 32
+_FOLDED[0x80:0x9F] += 32  # the second byte of Latin capitals with accents
+
+
+def ngram_buckets(data: np.ndarray, size: int, bits: int, fold: bool = False) -> np.ndarray:
+    """The hash bucket, below ``2**bits``, of the ``size`` (at most 4) bytes
+    that begin at each byte; the last ones reach past the end into zeros.
+    ``fold`` takes capitals as small letters."""
+    padded = np.zeros(len(data) + 4, np.uint8)
+    padded[:len(data)] = _FOLDED[data] if fold else data
+    windows = np.ndarray((len(data),), "<u4", buffer=padded.data, strides=(1,))
+    kept = windows & np.uint32((1 << (8 * size)) - 1) if size < 4 else windows
+    return (kept * np.uint32(0x9E3779B1) + np.uint32(size)) * np.uint32(0x85EBCA6B) >> np.uint32(32 - bits)
+
+
+def sums_between(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Sum of ``values[first[i]:last[i]]`` for each ``i``; 0 where that is empty."""
+    kind = np.result_type(values.dtype, np.int64)
+    total = np.concatenate([np.zeros(1, kind), np.cumsum(values, dtype=kind)])
+    return total[np.maximum(first, last)] - total[first]

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmeta.llm.components import component_labels
 from reelmeta.llm.text_batches import mixed, text_slices, window_hashes, word_hashes
-from reelmeta.operators.identity import connected_components
 from reelmeta.session import work_dir
 
 WORDS = 5
@@ -32,7 +32,6 @@ BANDS, ROWS = 40, 4
 GROUPS = 64
 LEAF = 32
 CHUNK = 2000
-PIVOTS = 8
 
 _FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
@@ -140,18 +139,21 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int((b[np.searchsorted(b, a).clip(max=len(b) - 1)] == a).sum())
 
 
-def _links(members: DataFrame, percent: int) -> DataFrame:
-    """``nodes`` pairs that connect the similar sets of each cluster's chunk."""
+def _connected(members: DataFrame, percent: int) -> DataFrame:
+    """``(node, leader, stray)`` for each chunk: nodes with the same leader are
+    connected. The leader is the cluster's pivot where that is one of them, and
+    the others are strays."""
     def connect(table: pa.Table) -> pa.Table:
-        nodes = table.column("node").to_numpy()
+        nodes, pivot = table.column("node").to_numpy(), table.column("pivot").to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
         ask = table.column("ask").to_numpy()
         label = connect_similar(sets, percent, None if ask.all() else ask)
-        linked = np.flatnonzero(label != np.arange(len(label)))
-        pairs = np.stack([nodes[label[linked]], nodes[linked]], 1).ravel()
-        return pa.table({"nodes": pa.ListArray.from_arrays(pa.array(np.arange(0, len(pairs) + 1, 2, dtype=np.int32)), pa.array(pairs))})
+        leader = nodes[label]
+        for i in np.flatnonzero(nodes == pivot):
+            leader[label == label[i]] = nodes[i]
+        return pa.table({"node": nodes, "leader": leader, "stray": leader != pivot})
 
-    return members.groupBy("cluster", "chunk").applyInArrow(connect, "nodes array<long>")
+    return members.groupBy("cluster", "chunk").applyInArrow(connect, "node long, leader long, stray boolean")
 
 
 def _members(documents: DataFrame, clusters: DataFrame, text_col: str, size: int) -> DataFrame:
@@ -187,27 +189,30 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     banded = nodes.select("node", F.explode("bands").alias("band"))
     leaders = (banded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                .where(F.col("leader") < F.col("last")).select("band", "leader"))
-    near = (banded.join(leaders, "band").where(F.col("node") != F.col("leader"))
-            .select(F.array("leader", "node").alias("nodes")).distinct())
-    clusters = connected_components(near).select("node", F.col("label").alias("cluster"))
+    near = banded.join(leaders, "band").where(F.col("node") != F.col("leader")).select("leader", "node").distinct()
+    clusters = component_labels(near).select("node", F.col("label").alias("cluster"))
     keyed = clusters.join(nodes.select("node", "text_key"), "node")
     members = _members(documents, keyed, text_col, size).checkpoint()
 
-    # A large cluster's chunks all hold a few of its nodes, which tie them together.
+    # The chunks of a large cluster share one node, the pivot, which ties them together.
     chunks = (members.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"),
                                              F.min_by("node", F.xxhash64("node")).alias("pivot")))
     placed = members.join(chunks, "cluster").withColumn("ask", F.lit(True))
     own = F.pmod(F.xxhash64("node"), F.col("chunks"))
-    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
-    first = placed.withColumn("chunk", own).unionByName(
-        placed.where((F.col("node") == F.col("pivot")) & (F.col("chunks") > 1)).withColumn("chunk", everywhere)
-        .where(F.col("chunk") != own))
-    links = _links(first, percent).checkpoint()
+    all_chunks = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
+    is_pivot = F.col("node") == F.col("pivot")
+    connected = _connected(placed.withColumn("chunk", F.explode(F.when(is_pivot, all_chunks).otherwise(F.array(own)))),
+                           percent).checkpoint()
+    links = connected.select("node", "leader")
     large = placed.where(F.col("chunks") > 1)
     if not large.isEmpty():
-        links = links.unionByName(_links(_strays(large, links, own, everywhere), percent)).checkpoint()
+        # Only what is not tied to the pivot can still lack a link to another chunk.
+        strays = connected.where("stray").select("node", "stray").distinct()
+        asked = (large.join(strays, "node", "left").withColumn("ask", F.coalesce("stray", F.lit(False)))
+                 .withColumn("chunk", F.explode(F.when(F.col("ask"), all_chunks).otherwise(F.array(own)))).drop("stray"))
+        links = links.unionByName(_connected(asked, percent).select("node", "leader"))
 
-    labels = connected_components(links).select("node", "label")
+    labels = component_labels(links)
     known = (described.drop("bands").join(labels, "node", "left")
              .withColumn("label", F.coalesce("label", "node")))
     smallest = (known.where(F.col("label").isNotNull()).groupBy("label").agg(F.min("doc_id").alias("component_id")))
@@ -215,20 +220,6 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
             .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _strays(large: DataFrame, links: DataFrame, own, everywhere) -> DataFrame:
-    """For clusters of several chunks: all nodes in their own chunk, and the
-    nodes outside the cluster's greatest component in every chunk, to be
-    compared with all others."""
-    labels = connected_components(links).select("node", "label")
-    labelled = large.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    main = (labelled.groupBy("cluster", "label").count().groupBy("cluster")
-            .agg(F.max_by("label", F.struct("count", "label")).alias("main")))
-    strays = labelled.join(main, "cluster").where(F.col("label") != F.col("main")).select(*large.columns)
-    asking = strays.withColumn("chunk", everywhere)
-    return (large.withColumn("ask", F.lit(False)).withColumn("chunk", own)
-            .join(strays.select("node"), "node", "left_anti").select(*asking.columns).unionByName(asking))
-
-
 def drop_similar(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``documents`` with one row for each group of similar documents: the one
     with the smallest ID. Rows that are equal in ID and text leave one row."""

@@ -1,14 +1,16 @@
 """Link embeddings of high cosine similarity and group what is connected.
 
-Vectors are dealt into shards. One task builds a shard's navigable graph and
-asks it for the neighbours of a part of all vectors, so every vector is asked
-in every shard. Each task audits itself: it compares some of its queries with
+Vectors are dealt into shards, and one task builds each shard's navigable
+graph. Then every shard is asked for the neighbours of all vectors, a part of
+them in each task. Each task audits itself: it compares some of its queries with
 the whole shard and widens the beam until it finds what they find. Counts and
 one leader for each vector leave the task, never all pairs.
 """
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +21,8 @@ from reelmeta.llm.graph_index import GraphIndex
 from reelmeta.session import work_dir
 
 COSINE = 0.95
-SHARD = 8_000
-QUERIES = 100_000
+SHARD = 60_000
+QUERIES = 10_000
 BEAM = 32
 AUDITED = 200
 RECALL = 0.99
@@ -79,23 +81,29 @@ def link_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str
              .withColumn("width", F.size("vector"))).checkpoint()
     total = nodes.count()
     shards, parts = -(-total // SHARD) or 1, -(-total // QUERIES) or 1
-    members = (nodes.withColumn("shard", F.pmod("node", F.lit(shards)))
-               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    members = nodes.withColumn("shard", F.pmod("node", F.lit(shards)))
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
     queries = (nodes.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(parts)).cast("int"))
-               .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))))
+               .withColumn("shard", every_shard))
 
-    def search(members: pa.Table, queries: pa.Table) -> pa.Table:
-        asked = queries.column("node").to_numpy()
-        if not len(members) or not len(asked):
-            return pa.table({"node": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "leader": pa.array([], pa.int64())})
+    def build(members: pa.Table) -> pa.Table:
         held = members.column("node").to_numpy()
         order = np.random.default_rng(0).permutation(np.argsort(held))
-        held, vectors = held[order], _unit(members.column("vector"))[order]
-        copies = members.column("copies").to_numpy()[order]
+        vectors = _unit(members.column("vector"))[order]
+        shard = pickle.dumps((GraphIndex(vectors), vectors, held[order], members.column("copies").to_numpy()[order]))
+        return members.select(["width", "shard"]).slice(0, 1).append_column("index", pa.array([shard], pa.binary()))
+
+    def search(built: pa.Table, queries: pa.Table) -> pa.Table:
+        asked = queries.column("node").to_numpy()
+        if not len(built) or not len(asked):
+            return pa.table({"node": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "leader": pa.array([], pa.int64())})
+        index, vectors, held, copies = pickle.loads(built.column("index")[0].as_py())
         mine = _unit(queries.column("vector"))
-        a, b = _audited_pairs(GraphIndex(vectors), mine.astype(np.float32), cosine - 1e-5)
-        exact = np.concatenate([np.einsum("ij,ij->i", mine[a[i:i + 100_000]], vectors[b[i:i + 100_000]]) >= cosine
-                                for i in range(0, len(a), 100_000)] or [np.zeros(0, bool)])
+        a, b = _audited_pairs(index, mine.astype(np.float32), cosine - 1e-5)
+        # The graph compares in single precision; the bound holds in double.
+        exact = np.concatenate([np.einsum("ij,ij->i", mine[a[i:i + QUERIES]], vectors[b[i:i + QUERIES]]) >= cosine
+                                for i in range(0, len(a), QUERIES)] or [np.zeros(0, bool)])
         linked = exact & (asked[a] != held[b])
         a, b = a[linked], b[linked]
         links = np.bincount(a, weights=copies[b], minlength=len(asked)).astype(np.int64)
@@ -106,8 +114,9 @@ def link_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str
         told = (counted > 0) | (leader != known)
         return pa.table({"node": known[told], "links": counted[told], "leader": leader[told]})
 
+    graphs = (members.groupBy("width", "shard").applyInArrow(build, "width int, shard long, index binary").checkpoint())
     keys = ["width", "shard", "part"]
-    found = (members.groupBy(*keys).cogroup(queries.groupBy(*keys))
+    found = (graphs.withColumn("part", every_part).groupBy(*keys).cogroup(queries.groupBy(*keys))
              .applyInArrow(search, "node long, links long, leader long").checkpoint())
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     labels = component_labels(found.select("node", "leader"))

@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 
 from reelmeta.functions.text import col_of
 
-_JSON_WS = r"[ \t\n\r]*"
-_JSON_STRING = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
-# A whole text that is a strict JSON array of strings (no nulls, numbers or
-# trailing text). Spark's JSON parser alone would accept ``["A"] x``.
-STRING_ARRAY_TEXT = (
-    r"^\[" + _JSON_WS + "(?:" + _JSON_STRING + "(?:" + _JSON_WS + "," + _JSON_WS
-    + _JSON_STRING + ")*)?" + _JSON_WS + r"\]" + _JSON_WS + "$"
-)
+#: What ``schema_of_variant`` says of ``[[...]]`` with only strings, or nothing, inside.
+STRING_LISTS = ("ARRAY<ARRAY<STRING>>", "ARRAY<ARRAY<VOID>>")
+FIRST_NUMBER = r"^\[[ \t\n\r]*(-?[0-9][0-9.eE+-]*)"
+
+
+def _bracketed(c: Column) -> Column:
+    """The text parsed inside one more pair of brackets. Spark's parser stops
+    after the first value of a text; here whatever follows it shows up as an
+    error or as a second element."""
+    return F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+
+
+def _is_one_value(outer: Column) -> Column:
+    return F.size(F.try_variant_get(outer, "$", "array<variant>")) == 1
 
 
 def clean_genre(c: Column | str, empty_list: str | None = None) -> Column:
@@ -38,11 +44,13 @@ def clean_genre(c: Column | str, empty_list: str | None = None) -> Column:
     """
     c = col_of(c)
     empty = F.lit(empty_list).cast("string")
-    arr = F.try_variant_get(F.try_parse_json(c), "$", "array<string>")
+    outer = _bracketed(c)
+    arr = F.try_variant_get(outer, "$[0]", "array<string>")
+    strings = F.schema_of_variant(outer).isin(*STRING_LISTS) & _is_one_value(outer) & F.forall(arr, lambda g: g.isNotNull())
     joined = F.when(F.size(arr) == 0, empty).otherwise(F.array_join(arr, ", "))
     return (F.when(c.isNull() | (c == F.lit("")), F.lit(None).cast("string"))
             .when(~c.startswith("["), c)
-            .when(c.rlike(STRING_ARRAY_TEXT) & arr.isNotNull(), joined)
+            .when(strings, joined)
             .otherwise(c))
 
 
@@ -72,10 +80,8 @@ def extract_company(c: Column | str) -> Column:
       a null first element gives null.
     """
     c = col_of(c)
-    closes = F.rtrim(c, F.lit(" \t\n\r"))
-    obj_text = c.startswith("{") & closes.endswith("}")
-    arr_text = c.startswith("[") & closes.endswith("]")
-    v = F.try_parse_json(c)
+    outer = _bracketed(c)
+    v = F.when(_is_one_value(outer), F.try_variant_get(outer, "$[0]", "variant"))
     vtype = _variant_type(v)
 
     production = F.try_variant_get(v, "$.production", "array<variant>")
@@ -90,14 +96,14 @@ def extract_company(c: Column | str) -> Column:
         .when(ftype == F.lit("BOOLEAN"),
               F.when(F.try_variant_get(first, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
         .when(ftype.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"),
-              F.try_variant_get(first, "$", "string"))
+              F.regexp_extract(c, FIRST_NUMBER, 1))
     )
     from_array = F.when(ftype.startswith("OBJECT"), first_obj).otherwise(first_scalar)
 
     return (F.when(c.isNull() | c.isin("", "{}", "[]"), F.lit(None).cast("string"))
             .when(~(c.startswith("{") | c.startswith("[")), c)
-            .when(obj_text & vtype.startswith("OBJECT"), from_object)
-            .when(arr_text & vtype.startswith("ARRAY"), from_array)
+            .when(vtype.startswith("OBJECT"), from_object)
+            .when(vtype.startswith("ARRAY"), from_array)
             .otherwise(F.lit(None).cast("string")))
 
 

@@ -79,7 +79,7 @@ def title_identity_clusters(catalog: DataFrame) -> DataFrame:
     component) and the number of title IDs in the component."""
     labels = connected_components(catalog_nodes(catalog))
     titles = labels.where(F.col("node").startswith(TITLE_NODE)).select(
-        F.substring("node", len(TITLE_NODE) + 1, 1 << 20).alias("imdb_id"), "label")
+        F.substr("node", F.lit(len(TITLE_NODE) + 1)).alias("imdb_id"), "label")
     clusters = titles.groupBy("label").agg(F.min("imdb_id").alias("cluster_id"),
                                            F.count(F.lit(1)).alias("cluster_size"))
     return titles.join(clusters, "label").select("imdb_id", "cluster_id", "cluster_size")

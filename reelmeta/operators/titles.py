@@ -128,5 +128,7 @@ def _casefold(c):
     applied: final sigma to sigma, capital sharp s's lower form to ``ss``."""
     # Catalyst simplifies lower(upper(x)) to lower(x); the whole-string
     # substr between them keeps the upper-casing step.
-    folded = F.lower(F.substr(F.upper(c), F.lit(1)))
+    # Dotless i has no fold, but its upper case is I, so it sits out.
+    folded = F.replace(F.lower(F.substr(F.upper(F.replace(c, F.lit("ı"), F.lit("\ue000"))), F.lit(1))),
+                       F.lit("\ue000"), F.lit("ı"))
     return F.replace(F.replace(folded, F.lit("ς"), F.lit("σ")), F.lit("ß"), F.lit("ss"))

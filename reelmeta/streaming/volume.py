@@ -60,7 +60,7 @@ def hourly_volume_stream(spark: SparkSession, landing_dir: str, work: str,
     the output table: ``window_start, requests, distinct_ids``. With
     ``every``, start it as a continuous service at that trigger interval and
     return the running query instead (read the table with ``read_hours``)."""
-    stream = request_stream(spark, landing_dir, _struct(LOOKUP_SCHEMA), "request_id", "requested_at",
+    stream = request_stream(spark, landing_dir, _struct(LOOKUP_SCHEMA), "request_id",
                             "received_at", files_per_batch=files_per_batch)
     pieces, out = os.path.join(work, "pieces"), os.path.join(work, "hours")
     writer = (stream.writeStream.foreachBatch(_update_hours(pieces, out))

@@ -26,6 +26,9 @@ TARGET_SAMPLE = 20_000
 SMOOTHING = 1.0
 #: A document may be up to e**EVIDENCE times likelier as raw text than as good text.
 EVIDENCE = 25.0
+#: A topic's share of a target sample of n documents is off by some 1/sqrt(n);
+#: every n-gram gets so many times that error as the benefit of the doubt.
+DOUBT = 5.0
 SEED = 11
 SIZES = (2, 4)
 #: Extra features: a word equal to the one before it, and one that isn't.
@@ -108,6 +111,8 @@ def fit_importance(documents: DataFrame, target_ids: DataFrame, id_col: str = "d
         share = (raw + SMOOTHING) / (raw + SMOOTHING).sum()
         prior = SMOOTHING * len(raw)
         ratio[part] = np.log((target + prior * share) / (target.sum() + prior) / share)
+    if len(chosen):
+        ratio[:1 << BITS] += DOUBT / np.sqrt(len(chosen))
     return ImportanceModel(ratio)
 
 

@@ -33,7 +33,7 @@ def codewords(languages: int) -> np.ndarray:
     """A row of +1 and -1 for each language. Up to seven languages get every
     way to split them in two; more get random splits, 15 for each doubling."""
     if languages <= 7:
-        splits = np.arange(1, max(2, 1 << (languages - 1)))
+        splits = np.arange(1, max(2, 1 << max(languages - 1, 0)))
         return np.where((splits >> np.arange(languages)[:, None]) & 1, 1, -1)
     return np.random.default_rng(languages).choice([-1, 1], (languages, 15 * int(np.ceil(np.log2(languages)))))
 

@@ -15,7 +15,7 @@ from reelmeta.functions.json_fields import (
     clean_genre, company_is_unparsable, extract_company, genre_is_unparsable)
 from reelmeta.functions.parse import parse_year
 from reelmeta.functions.text import is_nonempty, strip_ws
-from reelmeta.sources.tables import scan_titles
+from reelmeta.sources.tables import row_id, scan_titles
 
 CANONICAL_COLUMNS = ("imdb_id", "title", "genre", "release_year", "company", "title_type")
 
@@ -52,19 +52,19 @@ def canonical_titles(titles: DataFrame, order_by: str | None = None,
 def title_genres_cleaned(titles: DataFrame) -> DataFrame:
     """Every title row's genre field as one comma-separated string."""
     t = scan_titles(titles)
-    return t.select(F.col("row_seq").cast("bigint"), clean_genre("genres").alias("genre"))
+    return t.select(row_id(t), clean_genre("genres").alias("genre"))
 
 
 def title_years_cleaned(titles: DataFrame) -> DataFrame:
     """Every title row's year text as an integer, null when unparsable."""
     t = scan_titles(titles)
-    return t.select(F.col("row_seq").cast("bigint"), parse_year("year").alias("release_year"))
+    return t.select(row_id(t), parse_year("year").alias("release_year"))
 
 
 def title_company_extracted(titles: DataFrame) -> DataFrame:
     """One studio name per title row from its company field."""
     t = scan_titles(titles)
-    return t.select(F.col("row_seq").cast("bigint"), extract_company("companies").alias("company"))
+    return t.select(row_id(t), extract_company("companies").alias("company"))
 
 
 def valid_title_rows(titles: DataFrame, id_column: str = "titleId") -> DataFrame:

@@ -92,6 +92,14 @@ def _order_column(df: DataFrame, order_by: str | None) -> Column:
     return F.struct(*[F.col(f"`{f.name}`") for f in df.schema.fields]).alias("row_seq")
 
 
+def row_id(scanned: DataFrame) -> Column:
+    """``row_seq`` of a scanned table as a number. Where the rows' own values
+    stand in for a missing load sequence, it is their hash."""
+    if isinstance(scanned.schema["row_seq"].dataType, T.StructType):
+        return F.xxhash64("row_seq").alias("row_seq")
+    return F.col("row_seq").cast("bigint").alias("row_seq")
+
+
 def scan_titles(df: DataFrame, order_by: str | None = None) -> DataFrame:
     """Project a title table onto ``row_seq, imdb_id, title, title_type,
     year, genres, companies`` (all text except ``row_seq``)."""

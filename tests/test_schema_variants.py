@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from reelmeta.operators.catalog import merged_catalog, program_title_resolution
-from reelmeta.operators.titles import canonical_titles
+from reelmeta.operators.search import search_titles
+from reelmeta.operators.titles import canonical_titles, title_genres_cleaned
 from reelmeta.sources.tables import MissingColumnError
 
 
@@ -89,3 +90,12 @@ def test_no_order_column_still_deterministic(spark, tables):
     a = _sorted(canonical_titles(t))
     b = _sorted(canonical_titles(t.repartition(5, F.rand(3))))
     assert a == b and len(a) > 0
+
+
+def test_cleaning_and_search_without_load_sequence(spark, tables):
+    titles = spark.read.parquet(os.path.join(tables["small"], "title_essentials.parquet"))
+    bare = titles.drop("row_seq")
+    assert title_genres_cleaned(bare).count() == titles.count()
+    terms = spark.createDataFrame([(1, "the", None, 10)], "query_id long, term string, year int, result_limit int")
+    with_sequence = search_titles(titles, terms).collect()
+    assert search_titles(bare, terms).collect() == with_sequence

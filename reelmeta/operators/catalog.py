@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmeta.functions.parse import is_returning, parse_program_id, status_of
 from reelmeta.functions.text import has_tt_prefix, is_nonempty, strip_ws
+from reelmeta.operators.joins import only_keys
 from reelmeta.sources.tables import scan_catalog, scan_program_links
 
 MERGED_COLUMNS = ("imdb_id", "program_id", "import_id", "primary_genre", "logline")
@@ -23,15 +24,16 @@ def _latest_usable(value, usable):
     return F.max_by(value, F.when(usable, F.col("row_seq")))
 
 
-def merged_catalog(catalog: DataFrame, order_by: str | None = None) -> DataFrame:
+def merged_catalog(catalog: DataFrame, order_by: str | None = None, ids: DataFrame | None = None) -> DataFrame:
     """One row per catalog title ID (non-null, non-empty, as stored):
     ``imdb_id, program_id, import_id, primary_genre, logline``.
 
     ``program_id`` is usable when it parses as a (stripped, signed) 64-bit
     integer, zero included; the text fields when non-null and non-empty
-    (whitespace-only counts as a value and is kept untrimmed).
+    (whitespace-only counts as a value and is kept untrimmed). ``ids`` limits
+    the titles to the values of its first column, before the merge.
     """
-    c = scan_catalog(catalog, order_by).where(is_nonempty("imdb_id"))
+    c = only_keys(scan_catalog(catalog, order_by).where(is_nonempty("imdb_id")), "imdb_id", ids)
     c = c.withColumn("pid", parse_program_id("program_id"))
     return c.groupBy("imdb_id").agg(
         _latest_usable(F.col("pid"), F.col("pid").isNotNull()).alias("program_id"),
@@ -75,15 +77,17 @@ def catalog_field_conflicts(catalog: DataFrame) -> DataFrame:
     return merged.where((F.size("import_ids") >= 2) | (F.size("genres") >= 2))
 
 
-def program_title_resolution(catalog: DataFrame, order_by: str | None = None) -> DataFrame:
+def program_title_resolution(catalog: DataFrame, order_by: str | None = None,
+                             programs: DataFrame | None = None) -> DataFrame:
     """Resolve every parsable catalog program number to one title ID.
 
     The program's earliest row (least ``row_seq``) decides: its
     ``program_imdb_id`` when that starts with ``tt``, else its ``imdb_id``
-    when that does, else null. Values are not trimmed.
+    when that does, else null. Values are not trimmed. ``programs`` limits the
+    program numbers to the values of its first column.
     """
     links = scan_program_links(catalog, order_by).withColumn("pid", parse_program_id("program_id"))
-    first = (links.where(F.col("pid").isNotNull())
+    first = (only_keys(links.where(F.col("pid").isNotNull()), "pid", programs)
              .groupBy("pid")
              .agg(F.min_by(F.struct("program_imdb_id", "imdb_id"), F.col("row_seq")).alias("r")))
     return first.select(

@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from reelmeta.functions.parse import is_returning, status_of
 from reelmeta.functions.text import NULL_TOKENS, is_blank_cell, is_nonempty, sheet_key, strip_ws
-from reelmeta.operators.joins import key_counts, lookup_join
+from reelmeta.operators.joins import key_counts, lookup_join, wanted_keys
+from reelmeta.operators.titles import canonical_titles
 
 KEY = "_key"
 
@@ -228,9 +229,14 @@ def distinct_sheet_keys(sheet: DataFrame, layout: SheetLayout = TABLE_LAYOUT) ->
     return sheet.select(key.alias("imdb_id")).where(F.col("imdb_id").isNotNull()).distinct()
 
 
-def titles_for_ids(ids: DataFrame, canonical: DataFrame) -> DataFrame:
+def looked_up_ids(sheet: DataFrame, layout: SheetLayout = TABLE_LAYOUT) -> DataFrame:
+    """The title IDs that enriching ``sheet`` looks up."""
+    return wanted_keys(sheet.withColumn(KEY, sheet_key(q(layout.id))), KEY)
+
+
+def titles_for_ids(ids: DataFrame, titles: DataFrame) -> DataFrame:
     """Cleaned title fields for requested IDs that the title source knows."""
-    return (canonical.join(ids.select("imdb_id").distinct(), "imdb_id", "left_semi")
+    return (canonical_titles(titles, ids=ids.select("imdb_id").distinct())
             .select("imdb_id", "genre", "release_year", "company", "title"))
 
 
@@ -281,7 +287,7 @@ def fresh_returning_by_sheet(sheet: DataFrame, merged: DataFrame,
     program number non-null and non-zero) or Fresh (the rest, unknown keys
     included). Sheets without eligible keys get zeros."""
     pairs = sheet.select("sheet_id", sheet_key(q(layout.id)).alias("imdb_id")).distinct()
-    flagged = pairs.join(merged.select("imdb_id", "program_id"), "imdb_id", "left")
+    flagged = lookup_join(pairs, merged.select("imdb_id", "program_id"), "imdb_id", spread=["sheet_id"])
     ret = F.when(is_returning("program_id"), F.col("imdb_id"))
     fresh = F.when(~is_returning("program_id"), F.col("imdb_id"))
     return flagged.groupBy("sheet_id").agg(F.count(fresh).alias("fresh"), F.count(ret).alias("returning"))

@@ -44,6 +44,23 @@ def key_counts(facts: DataFrame, key: str) -> DataFrame:
     return facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
 
 
+def wanted_keys(facts: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null keys, for ``only_keys``. The test of the count
+    holds for all; it keeps the plan equal to that of ``key_counts``, so both
+    read one shuffle."""
+    return key_counts(facts, key).where(F.col("_n") > 0).select(key)
+
+
+def only_keys(rows: DataFrame, column: str, keys: DataFrame | None) -> DataFrame:
+    """``rows`` whose ``column`` is among the values of the first column of
+    ``keys`` (all rows without ``keys``). Applied to raw rows before they are
+    reduced, so a small job doesn't shuffle and reduce a whole table."""
+    if keys is None:
+        return rows
+    wanted = keys.select(F.col(keys.columns[0]).alias("_wanted"))
+    return rows.join(wanted, F.col(column) == F.col("_wanted"), "left_semi")
+
+
 def _salts_for(rows: Column, total: Column, partitions: int) -> Column:
     """Salt values for a key with ``rows`` fact rows: 1 for a key within an
     average partition, else enough to split it into partition-sized parts

@@ -15,6 +15,7 @@ from reelmeta.functions.json_fields import (
     clean_genre, company_is_unparsable, extract_company, genre_is_unparsable)
 from reelmeta.functions.parse import parse_year
 from reelmeta.functions.text import is_nonempty, strip_ws
+from reelmeta.operators.joins import only_keys
 from reelmeta.sources.tables import row_id, scan_titles
 
 CANONICAL_COLUMNS = ("imdb_id", "title", "genre", "release_year", "company", "title_type")
@@ -27,11 +28,12 @@ SOURCE_OF = {"title": "title", "genre": "genres", "release_year": "year", "compa
 
 
 def latest_title_rows(titles: DataFrame, order_by: str | None = None,
-                      fields: tuple[str, ...] = RAW_FIELDS) -> DataFrame:
+                      fields: tuple[str, ...] = RAW_FIELDS, ids: DataFrame | None = None) -> DataFrame:
     """One raw scanned row per non-null, non-empty title ID: the version with
     the greatest order value, taken whole (only ``fields`` are carried, so
-    callers needing a few fields do not sort the large ones)."""
-    t = scan_titles(titles, order_by).where(is_nonempty("imdb_id"))
+    callers needing a few fields do not sort the large ones). ``ids`` limits
+    the titles to the values of its first column."""
+    t = only_keys(scan_titles(titles, order_by).where(is_nonempty("imdb_id")), "imdb_id", ids)
     carried = tuple(dict.fromkeys(("row_seq",) + tuple(fields)))
     latest = t.groupBy("imdb_id").agg(
         F.max_by(F.struct(*carried), F.col("row_seq")).alias("r"))
@@ -39,11 +41,12 @@ def latest_title_rows(titles: DataFrame, order_by: str | None = None,
 
 
 def canonical_titles(titles: DataFrame, order_by: str | None = None,
-                     columns: tuple[str, ...] = CANONICAL_COLUMNS[1:]) -> DataFrame:
+                     columns: tuple[str, ...] = CANONICAL_COLUMNS[1:], ids: DataFrame | None = None) -> DataFrame:
     """One cleaned row per title ID: ``imdb_id`` and ``columns`` (by default
     ``title, genre, release_year, company, title_type``). Cleaning runs
-    after the reduction, once per title."""
-    raw = latest_title_rows(titles, order_by, tuple(SOURCE_OF[c] for c in columns))
+    after the reduction, once per title. ``ids`` limits the titles to the
+    values of its first column, before the reduction."""
+    raw = latest_title_rows(titles, order_by, tuple(SOURCE_OF[c] for c in columns), ids)
     cleaners = {"title": F.col("title"), "genre": clean_genre("genres"), "release_year": parse_year("year"),
                 "company": extract_company("companies"), "title_type": F.col("title_type")}
     return raw.select("imdb_id", *[cleaners[c].alias(c) for c in columns])

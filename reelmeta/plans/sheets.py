@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmeta.operators import enrich as ops
+from reelmeta.operators import payloads
 from reelmeta.operators.fuzzy_match import match_titles
-from reelmeta.operators.payloads import enrich_payloads as run_payloads
 from reelmeta.plans import sources
 from reelmeta.plans import sql_text
 from reelmeta.plans.lookup_tables import canonical, merged
@@ -17,21 +17,25 @@ FILL_FIELDS = ("genre", "release_year")
 
 
 def _plan(spark: SparkSession, base_dir: str, overwrite: bool) -> DataFrame:
-    return ops.enrichment_plan(sources.sheets(spark, base_dir), canonical(spark, base_dir, FILL_FIELDS),
-                               merged(spark, base_dir), overwrite)
+    sheet = sources.sheets(spark, base_dir)
+    ids = ops.looked_up_ids(sheet)
+    return ops.enrichment_plan(sheet, canonical(spark, base_dir, FILL_FIELDS, ids), merged(spark, base_dir, ids),
+                               overwrite)
+
+
+def _enriched(spark: SparkSession, base_dir: str, overwrite: bool) -> DataFrame:
+    return ops.enriched_from_plan(_plan(spark, base_dir, overwrite), sources.sheets(spark, base_dir).columns)
 
 
 def enrich_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fill blank genre, year and status cells of every sheet row."""
-    sheet = sources.sheets(spark, base_dir)
-    return ops.enrich_sheets(sheet, canonical(spark, base_dir, FILL_FIELDS), merged(spark, base_dir), False)
+    return _enriched(spark, base_dir, False)
 
 
 def enrich_sheets_overwrite(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overwrite mode: replace genre, year and status of eligible rows,
     never erasing a cell when the lookup has no value."""
-    sheet = sources.sheets(spark, base_dir)
-    return ops.enrich_sheets(sheet, canonical(spark, base_dir, FILL_FIELDS), merged(spark, base_dir), True)
+    return _enriched(spark, base_dir, True)
 
 
 def enrichment_counts_fill(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,7 +51,8 @@ def enrichment_counts_overwrite(spark: SparkSession, base_dir: str) -> DataFrame
 def _catalog_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The enrichment plan without title fields, for jobs comparing only
     catalog fields."""
-    return ops.enrichment_plan(sources.sheets(spark, base_dir), None, merged(spark, base_dir), False)
+    sheet = sources.sheets(spark, base_dir)
+    return ops.enrichment_plan(sheet, None, merged(spark, base_dir, ops.looked_up_ids(sheet)), False)
 
 
 def studio_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,19 +78,21 @@ def sheet_distinct_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def titles_for_sheet_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned title fields for the distinct usable IDs of all sheets."""
     ids = ops.distinct_sheet_keys(sources.sheets(spark, base_dir))
-    return ops.titles_for_ids(ids, canonical(spark, base_dir))
+    return ops.titles_for_ids(ids, sources.titles(spark, base_dir))
 
 
 def catalog_for_sheet_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merged catalog fields for the distinct usable IDs of all sheets."""
     ids = ops.distinct_sheet_keys(sources.sheets(spark, base_dir))
-    return ops.catalog_for_ids(ids, merged(spark, base_dir))
+    return ops.catalog_for_ids(ids, merged(spark, base_dir, ids))
 
 
 def sheet_rows_with_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every sheet row with the metadata of its key."""
-    return ops.sheet_rows_with_metadata(sources.sheets(spark, base_dir), canonical(spark, base_dir, FILL_FIELDS),
-                                        merged(spark, base_dir))
+    sheet = sources.sheets(spark, base_dir)
+    ids = ops.looked_up_ids(sheet)
+    return ops.sheet_rows_with_metadata(sheet, canonical(spark, base_dir, FILL_FIELDS, ids),
+                                        merged(spark, base_dir, ids))
 
 
 def sheet_titles_missing_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,7 +107,8 @@ def invalid_sheet_ids_quarantine(spark: SparkSession, base_dir: str) -> DataFram
 
 def fresh_returning_by_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sheet, distinct usable titles as Fresh or Returning."""
-    return ops.fresh_returning_by_sheet(sources.sheets(spark, base_dir), merged(spark, base_dir))
+    sheet = sources.sheets(spark, base_dir)
+    return ops.fresh_returning_by_sheet(sheet, merged(spark, base_dir, ops.looked_up_ids(sheet)))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).
@@ -197,7 +205,9 @@ FROM pairs LEFT JOIN merged m ON m.imdb_id = pairs.k GROUP BY sheet_id"""
 
 def enrich_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrich every submitted CSV text, or report why it cannot be."""
-    return run_payloads(sources.payloads(spark, base_dir), canonical(spark, base_dir, FILL_FIELDS), merged(spark, base_dir))
+    lines = payloads.payload_lines(sources.payloads(spark, base_dir))
+    ids = payloads.looked_up_ids(lines)
+    return payloads.enrich_lines(lines, canonical(spark, base_dir, FILL_FIELDS, ids), merged(spark, base_dir, ids))
 
 
 def sheet_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:

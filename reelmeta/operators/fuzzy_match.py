@@ -3,10 +3,9 @@
 Titles are compared as sets of character 3-grams of their normalised text
 (lower-cased, punctuation to spaces, runs of spaces collapsed, padded), whose
 Jaccard similarity tolerates typos, word order and extra words. Candidate
-pairs come from MinHash locality-sensitive hashing (``MinHashLSH``): an
-equi-join on hash buckets, so no pair of a sheet row and a title is
-enumerated unless they collide in some bucket. Each candidate is then scored
-exactly:
+pairs come from MinHash locality-sensitive hashing: an equi-join of distinct
+names on bands of ``ROWS`` hashes. All hashes of a band must agree, so weakly
+similar names seldom meet. Each candidate is then scored exactly:
 
 ``score = jaccard(title grams) + 0.2 * (same release year) + 0.2 * (same studio)``
 
@@ -27,6 +26,8 @@ from reelmeta.operators.joins import lookup_join
 
 YEAR_WEIGHT = 0.2
 STUDIO_WEIGHT = 0.2
+#: Names that share half of their 3-grams miss every band with a chance of 2%.
+BANDS, ROWS = 30, 3
 
 
 def normalized_title(c: Column) -> Column:
@@ -45,8 +46,19 @@ def _features(df: DataFrame, features: int) -> DataFrame:
     return tf.transform(df.withColumn("grams", title_grams(F.col("norm"))))
 
 
-def match_titles(sheets: DataFrame, canonical: DataFrame, merged: DataFrame, max_distance: float = 0.6,
-                 tables: int = 8, features: int = 1 << 18, seed: int = 11) -> DataFrame:
+def candidate_names(wanted: DataFrame, known: DataFrame, features: int = 1 << 18, seed: int = 11) -> DataFrame:
+    """Pairs ``(norm, other)`` of distinct names in the ``norm`` columns of both
+    tables that share a band."""
+    asked, given = (_features(names.select("norm").distinct(), features) for names in (wanted, known))
+    lsh = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=BANDS * ROWS, seed=seed).fit(given)
+
+    def banded(names: DataFrame) -> DataFrame:
+        bands = F.array(*[F.xxhash64(F.lit(b), F.slice("hashes", b * ROWS + 1, ROWS)) for b in range(BANDS)])
+        return lsh.transform(names).select("norm", F.explode(bands).alias("band"))
+    return banded(asked).join(banded(given).withColumnRenamed("norm", "other"), "band").select("norm", "other").distinct()
+
+
+def match_titles(sheets: DataFrame, canonical: DataFrame, merged: DataFrame, max_distance: float = 0.6) -> DataFrame:
     """Best title for each sheet row whose ID is unusable but whose title is
     set: ``sheet_id, row_no, matched_id, matched_title, score,
     title_similarity, year_match, studio_match`` (no row when no candidate
@@ -64,22 +76,27 @@ def match_titles(sheets: DataFrame, canonical: DataFrame, merged: DataFrame, max
                .select("imdb_id", "title", normalized_title(F.col("title")).alias("norm"),
                        F.col("release_year").alias("year"),
                        F.lower(strip_ws("company")).alias("company"), F.lower(strip_ws("import_id")).alias("label"))
-               .where(F.col("norm") != F.lit("")))
-
-    q_feat, t_feat = _features(queries, features), _features(targets, features)
-    lsh = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=tables, seed=seed).fit(t_feat)
-    pairs = lsh.approxSimilarityJoin(q_feat, t_feat, max_distance, distCol="dist")
-    same_year = F.coalesce(F.col("datasetA.year") == F.col("datasetB.year"), F.lit(False))
-    studio = F.col("datasetA.studio")
-    same_studio = F.coalesce((studio != F.lit("")) & ((studio == F.col("datasetB.company"))
-                                                     | (studio == F.col("datasetB.label"))), F.lit(False))
-    sim = 1.0 - F.col("dist")
+               .where(F.col("norm") != F.lit(""))
+               # Of titles that score alike only the smallest ID can win.
+               .groupBy(F.col("norm").alias("other"), F.col("year").alias("t_year"), "company", "label")
+               .agg(F.min(F.struct("imdb_id", "title")).alias("t")))
+
+    mine, theirs = title_grams(F.col("norm")), title_grams(F.col("other"))
+    common = F.size(F.array_intersect(mine, theirs))
+    similar = (candidate_names(queries, targets.select(F.col("other").alias("norm")))
+               .withColumn("sim", common / (F.size(mine) + F.size(theirs) - common))
+               .where(F.col("sim") > 1 - max_distance))
+    pairs = queries.join(similar, "norm").join(targets, "other")
+    same_year = F.coalesce(F.col("year") == F.col("t_year"), F.lit(False))
+    studio = F.col("studio")
+    same_studio = F.coalesce((studio != F.lit("")) & ((studio == F.col("company")) | (studio == F.col("label"))), F.lit(False))
+    sim = F.col("sim")
     scored = pairs.select(
-        F.col("datasetA._q").alias("_q"),
+        "_q",
         F.struct((sim + F.lit(YEAR_WEIGHT) * same_year.cast("double")
                   + F.lit(STUDIO_WEIGHT) * same_studio.cast("double")).alias("score"),
                  sim.alias("title_similarity"), same_year.alias("year_match"), same_studio.alias("studio_match"),
-                 F.col("datasetB.imdb_id").alias("matched_id"), F.col("datasetB.title").alias("matched_title"),
+                 F.col("t.imdb_id").alias("matched_id"), F.col("t.title").alias("matched_title"),
                  ).alias("m"))
     # Highest score first; ties go to the smaller title ID, so the choice is stable.
     order = F.struct((F.lit(0.0) - F.col("m.score")).alias("s"), F.col("m.matched_id").alias("i"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmeta.functions.text import strip_ws
+from reelmeta.session import work_dir
 
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
@@ -70,7 +71,8 @@ def train_genre_model(labelled: DataFrame) -> GenreModel:
 
 def predict_missing_genres(canonical: DataFrame, merged: DataFrame) -> DataFrame:
     """Predicted genres for every title without a usable genre."""
-    labelled = labelled_titles(canonical, merged)
+    work_dir(canonical.sparkSession)
+    labelled = labelled_titles(canonical, merged).checkpoint()  # every fit and the scoring read it
     model = train_genre_model(labelled)
     return model.predict(labelled.where(F.col("label").isNull()))
 

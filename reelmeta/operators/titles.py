@@ -116,7 +116,7 @@ def same_name_titles(canonical: DataFrame) -> DataFrame:
     collapsed name and a release year: candidates for duplicate records."""
     keyed = canonical.where(F.col("title").isNotNull() & F.col("release_year").isNotNull()).select(
         "imdb_id", "release_year",
-        strip_ws(F.regexp_replace(_casefold(F.col("title")), r"(?U)\s+", " ")).alias("name_key"))
+        strip_ws(F.regexp_replace(casefold(F.col("title")), r"(?U)\s+", " ")).alias("name_key"))
     return (keyed.groupBy("name_key", "release_year")
             .agg(F.count_distinct("imdb_id").alias("n"),
                  F.array_sort(F.collect_set("imdb_id")).alias("ids"))
@@ -124,7 +124,7 @@ def same_name_titles(canonical: DataFrame) -> DataFrame:
             .select("name_key", "release_year", "n", "ids"))
 
 
-def _casefold(c):
+def casefold(c):
     """Unicode full case folding as far as Spark's built-ins reach: lower-case
     after upper-casing applies the expanding folds (``ß`` -> ``ss``,
     ligatures), then the two folds that lower-casing keeps apart are

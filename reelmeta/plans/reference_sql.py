@@ -30,6 +30,7 @@ def reference_sql() -> dict[str, str]:
         "enrichment_counts_overwrite": sheets.ENRICHMENT_COUNTS_OVERWRITE_SQL,
         "studio_mismatches": sheets.STUDIO_MISMATCHES_SQL,
         "overwrite_change_preview": sheets.OVERWRITE_CHANGE_PREVIEW_SQL,
+        "consolidated_title_tracker": sheets.CONSOLIDATED_TITLE_TRACKER_SQL,
         "sheet_distinct_ids": sheets.SHEET_DISTINCT_IDS_SQL,
         "titles_for_sheet_ids": sheets.TITLES_FOR_SHEET_IDS_SQL,
         "catalog_for_sheet_ids": sheets.CATALOG_FOR_SHEET_IDS_SQL,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmeta.operators import enrich as ops
-from reelmeta.operators import payloads
+from reelmeta.operators import payloads, trackers
 from reelmeta.operators.fuzzy_match import match_titles
 from reelmeta.plans import sources
 from reelmeta.plans import sql_text
@@ -215,6 +215,17 @@ def sheet_fill_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.sheet_fill_rates(sources.sheets(spark, base_dir), _plan(spark, base_dir, False))
 
 
+def consolidated_title_tracker(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All enriched sheets merged into one row per title."""
+    return trackers.consolidated_tracker(enrich_sheets(spark, base_dir))
+
+
+def studio_name_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The preferred spelling of every studio name."""
+    return trackers.reconciled_studios(sources.sheets(spark, base_dir), sources.catalog(spark, base_dir),
+                                       sources.titles(spark, base_dir))
+
+
 def sheet_row_title_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     """The best fuzzy title match for sheet rows without a usable ID."""
     return match_titles(sources.sheets(spark, base_dir), canonical(spark, base_dir, ("title", "release_year", "company")),
@@ -229,3 +240,16 @@ SELECT sheet_id, count(*) AS rows,
   count(*) FILTER (WHERE {_T.blank('fresh_vs_returning')}) AS status_blank_before,
   count(*) FILTER (WHERE {_T.blank('fresh_vs_returning')} AND NOT w_status) AS status_blank_after
 FROM plan GROUP BY sheet_id"""
+
+_TRACKED = ("title", "genres", "release_year", "fresh_vs_returning", "studio")
+CONSOLIDATED_TITLE_TRACKER_SQL = f"""WITH enriched AS ({ENRICH_SHEETS_SQL}),
+keyed AS (SELECT *, {_T.sheet_key('imdb_id')} AS k FROM enriched),
+held AS ({" UNION ".join(f"SELECT k, sheet_id, '{c}' AS field, {_T.strip(c)} AS value FROM keyed" for c in _TRACKED)}),
+counted AS (SELECT k, field, value, count(DISTINCT sheet_id) AS n FROM held
+  WHERE k IS NOT NULL AND NOT {_T.blank('value')} GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY k, field ORDER BY n DESC, value) AS place,
+  count(*) OVER (PARTITION BY k, field) AS choices FROM counted),
+ids AS (SELECT k, count(DISTINCT sheet_id) AS sheets FROM keyed WHERE k IS NOT NULL GROUP BY k)
+SELECT ids.k AS imdb_id, {", ".join(f"max(value) FILTER (WHERE field = '{c}') AS {c}" for c in _TRACKED)}, any_value(sheets) AS sheets,
+  coalesce(list(field ORDER BY field) FILTER (WHERE choices > 1), []) AS conflicts
+FROM ids LEFT JOIN ranked ON ranked.k = ids.k AND place = 1 GROUP BY ids.k"""

@@ -101,8 +101,8 @@ def test_name_keys_follow_python_case_folding(spark, tables):
         titles = spark.read.parquet(os.path.join(tables[folder], "title_essentials.parquet"))
         keyed = titles.where("originalTitle IS NOT NULL").select(
             "originalTitle", F.lit(1).alias("release_year"), F.col("titleId").alias("imdb_id"))
-        from reelmeta.operators.titles import _casefold
+        from reelmeta.operators.titles import casefold
         from reelmeta.functions.text import strip_ws
-        rows = keyed.select("originalTitle", strip_ws(F.regexp_replace(_casefold(F.col("originalTitle")),
+        rows = keyed.select("originalTitle", strip_ws(F.regexp_replace(casefold(F.col("originalTitle")),
                                                                        r"(?U)\s+", " ")).alias("k")).collect()
         assert all(r.k == _python_name_key(r.originalTitle) for r in rows)

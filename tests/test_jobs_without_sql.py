@@ -5,16 +5,18 @@ or a held-out measure."""
 import collections
 import os
 import re
+import unicodedata
 
 from pyspark.sql import functions as F
 
 from compare import spark_rows
 from reelmeta.operators import requests as stats
-from reelmeta.operators.fuzzy_match import match_titles, matching_accuracy
+from reelmeta.operators.fuzzy_match import candidate_names, match_titles, matching_accuracy, normalized_title
 from reelmeta.operators.genre_model import held_out_accuracy, labelled_titles, predict_missing_genres
 from reelmeta.operators.identity import title_identity_clusters
 from reelmeta.operators.joins import hot_keys, key_counts, lookup_join
 from reelmeta.operators.search import search_titles_batch, title_contains_matches
+from reelmeta.plans import sheets, titles
 from reelmeta.plans.lookup_tables import canonical, merged
 
 
@@ -203,3 +205,29 @@ def test_sketches_stay_within_their_bounds(spark, tables):
         else:
             rank = sum(1 for s in sizes if s <= r.size)
             assert abs(rank - r.q * len(sizes)) <= max(1, 0.01 * len(sizes)) + 1
+
+
+def test_few_title_pairs_are_compared(spark, tables):
+    names = canonical(spark, tables["small"]).select(normalized_title(F.col("title")).alias("norm")).where("norm != ''").distinct()
+    pairs, n = candidate_names(names, names), names.count()
+    assert pairs.where("norm = other").count() == n
+    assert pairs.count() - n < 0.01 * n * n
+
+
+def test_studio_names_get_their_most_used_spelling(spark, tables):
+    for folder in tables.values():
+        rows = {name: {tuple(map(repr, r)): r for r in spark.read.parquet(f"{folder}/{name}.parquet").collect()}.values()
+                for name in ("sheet_rows", "content_info")}
+        companies = titles.title_company_extracted(spark, folder)
+        uses = collections.Counter(r.studio.strip() for r in rows["sheet_rows"] if r.studio)
+        uses.update(r.import_id.strip() for r in rows["content_info"] if r.import_id)
+        uses.update(r.company.strip() for r in companies.distinct().collect() if r.company)
+
+        def key(name):
+            return "".join(c for c in name.casefold() if unicodedata.category(c)[0] in "LMN")
+        best = {}
+        for name in sorted(uses, key=lambda n: (-uses[n], n)):
+            best.setdefault(key(name), name)
+        got = {r.name: (r.studio, r.sheet_uses + r.catalog_uses + r.title_uses)
+               for r in sheets.studio_name_reconciliation(spark, folder).collect()}
+        assert got == {n: (best[key(n)], uses[n]) for n in uses if key(n)}

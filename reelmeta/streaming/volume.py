@@ -17,6 +17,7 @@ simply touch an older hour again.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from reelmeta.functions.dedup import first_delivery
 from reelmeta.functions.patterns import utc_hour_start
 from reelmeta.functions.text import WHITESPACE, normalize_lookup_id
-from reelmeta.streaming.serving import LOOKUP_SCHEMA, _struct, request_stream
+from reelmeta.operators.joins import lookup_join
+from reelmeta.plans.catalog import PROGRAM_TITLE_RESOLUTION_SQL
+from reelmeta.streaming.serving import LOOKUP_SCHEMA, PROGRAM_SCHEMA, _struct, materialize, request_stream
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -33,22 +36,28 @@ def _hour_key(ts) -> F.Column:
     return F.floor(F.unix_micros(ts) / F.lit(_HOUR_MICROS)).cast("bigint")
 
 
-def _update_hours(pieces_dir: str, out_dir: str):
+def _title_pieces(batch: DataFrame) -> DataFrame:
+    return (batch.withColumn("imdb_id", normalize_lookup_id("imdb_id"))
+            .groupBy("day_key", "hour_key", "imdb_id").agg(F.count(F.lit(1)).alias("n")))
+
+
+_TITLE_TOTALS = {"requests": "sum(n)", "distinct_ids": "count(DISTINCT imdb_id)"}
+_PROGRAM_TOTALS = {"requests": "count(DISTINCT request_id)", "distinct_programs": "count(DISTINCT program_id)",
+                   "unresolved": "count(DISTINCT if(unresolved, request_id, NULL))"}
+
+
+def _update_hours(pieces_dir: str, out_dir: str, pieces: Callable[[DataFrame], DataFrame], totals: dict[str, str]):
     def update(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         hour = _hour_key(F.col("requested_at"))
-        piece = (batch.select(hour.alias("hour_key"), F.floor(hour / 24).cast("bigint").alias("day_key"),
-                              normalize_lookup_id("imdb_id").alias("imdb_id"))
-                 .groupBy("day_key", "hour_key", "imdb_id").agg(F.count(F.lit(1)).alias("n"))
-                 .withColumn("epoch", F.lit(epoch_id).cast("bigint")))
+        timed = batch.withColumns({"hour_key": hour, "day_key": F.floor(hour / 24).cast("bigint")})
+        piece = pieces(timed).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
         (piece.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day_key", "epoch").parquet(pieces_dir))
         stored = spark.read.parquet(pieces_dir)
         touched = stored.where(F.col("epoch") == F.lit(epoch_id)).select("day_key").distinct()
         hours = (stored.join(touched, "day_key", "left_semi")
-                 .groupBy("day_key", "hour_key").agg(
-                     F.sum("n").cast("bigint").alias("requests"),
-                     F.count_distinct("imdb_id").alias("distinct_ids")))
+                 .groupBy("day_key", "hour_key").agg(*[F.expr(total).alias(name) for name, total in totals.items()]))
         (hours.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day_key").parquet(out_dir))
     return update
@@ -62,19 +71,44 @@ def hourly_volume_stream(spark: SparkSession, landing_dir: str, work: str,
     return the running query instead (read the table with ``read_hours``)."""
     stream = request_stream(spark, landing_dir, _struct(LOOKUP_SCHEMA), "request_id",
                             "received_at", files_per_batch=files_per_batch)
-    pieces, out = os.path.join(work, "pieces"), os.path.join(work, "hours")
-    writer = (stream.writeStream.foreachBatch(_update_hours(pieces, out))
+    return _keep_hours(stream, work, _title_pieces, _TITLE_TOTALS, every)
+
+
+def program_volume_stream(spark: SparkSession, landing_dir: str, resolution: DataFrame, work: str,
+                          files_per_batch: int | None = None, every: str | None = None):
+    """As ``hourly_volume_stream``, for lookups by program number:
+    ``window_start, requests, distinct_programs, unresolved`` (requests whose
+    program number has no title in ``resolution``, which is read once at the
+    start). A delivery that comes again in the same hour counts once, so no
+    state is kept beyond the pieces. Requests without a time are left out."""
+    known = materialize(resolution.where(F.col("imdb_id").isNotNull()).select("program_id", F.lit(True).alias("known")),
+                        os.path.join(work, "resolution"))
+    reader = spark.readStream.schema(_struct(PROGRAM_SCHEMA))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+    def pieces(batch: DataFrame) -> DataFrame:
+        asked = batch.select("day_key", "hour_key", "request_id", "program_id").distinct()
+        return (lookup_join(asked, known, "program_id", spread=["request_id"])
+                .withColumn("unresolved", F.col("known").isNull()).drop("known"))
+    return _keep_hours(reader.parquet(landing_dir).where(F.col("requested_at").isNotNull()), work, pieces,
+                       _PROGRAM_TOTALS, every)
+
+
+def _keep_hours(stream: DataFrame, work: str, pieces: Callable[[DataFrame], DataFrame], totals: dict[str, str],
+                every: str | None):
+    out = os.path.join(work, "hours")
+    writer = (stream.writeStream.foreachBatch(_update_hours(os.path.join(work, "pieces"), out, pieces, totals))
               .option("checkpointLocation", os.path.join(work, "checkpoint")))
     if every:
         return writer.trigger(processingTime=every).start()
     writer.trigger(availableNow=True).start().awaitTermination()
-    return read_hours(spark, out)
+    return read_hours(stream.sparkSession, out)
 
 
 def read_hours(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).select(
-        F.timestamp_micros(F.col("hour_key") * F.lit(_HOUR_MICROS)).alias("window_start"),
-        "requests", "distinct_ids")
+        F.timestamp_micros(F.col("hour_key") * F.lit(_HOUR_MICROS)).alias("window_start"), "*").drop("hour_key", "day_key")
 
 
 def hourly_volume(requests: DataFrame) -> DataFrame:
@@ -97,3 +131,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY request_id
         ORDER BY received_at NULLS FIRST, imdb_id NULLS FIRST, requested_at NULLS FIRST) AS rn
       FROM title_lookups) f
 WHERE rn = 1 GROUP BY 1"""
+
+PROGRAM_VOLUME_SQL = f"""WITH resolved AS ({PROGRAM_TITLE_RESOLUTION_SQL})
+SELECT date_trunc('hour', requested_at) AS window_start, count(DISTINCT request_id) AS requests,
+  count(DISTINCT program_id) AS distinct_programs, count(DISTINCT request_id) FILTER (WHERE imdb_id IS NULL) AS unresolved
+FROM program_lookups LEFT JOIN resolved USING (program_id) WHERE requested_at IS NOT NULL GROUP BY 1"""

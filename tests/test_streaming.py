@@ -5,8 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+import compare
 from compare import spark_rows
 from reelmeta.operators import profiles
+from reelmeta.plans import catalog as catalog_jobs
 from reelmeta.plans import lookups, search, sheets
 from reelmeta.streaming import serving, volume
 
@@ -116,3 +118,17 @@ def test_hourly_volume_restarts_without_double_counting(spark, tables):
     done = volume.hourly_volume_stream(spark, landing, work, 1)
     want = volume.hourly_volume(req)
     assert sorted(spark_rows(done), key=repr) == sorted(spark_rows(want), key=repr)
+
+
+def test_program_volume_counts_once_across_restart(spark, tables):
+    for d in tables.values():
+        run = tempfile.mkdtemp(prefix="reelmeta-stream-")
+        landing, work = os.path.join(run, "in"), os.path.join(run, "work")
+        req = spark.read.parquet(os.path.join(d, "program_lookups.parquet"))
+        first, second = _split(req, "received_at")
+        for part in (first, second):
+            _land(req, landing, [part])
+            _land(req.where(part).limit(5), landing, [F.lit(True)])  # delivered again
+            got = volume.program_volume_stream(spark, landing, catalog_jobs.program_title_resolution(spark, d), work, 1)
+        _, _, only_spark, only_sql = compare.diff(got, compare.duckdb_over(d), volume.PROGRAM_VOLUME_SQL)
+        assert (only_spark, only_sql) == ([], [])

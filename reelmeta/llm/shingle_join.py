@@ -10,7 +10,10 @@
 4. The pairs that are left are compared shingle by shingle.
 
 Only who is connected to whom is asked, so pairs that are connected already
-are not compared. Clusters of any size are cut into chunks for separate tasks.
+are not compared. Clusters of any size are cut into chunks for separate tasks,
+bounded by their nodes and by their shingles. What is not connected across the
+chunks yet meets block by block: with all of its cluster where that is little,
+and otherwise with the nodes that share one of its bands.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmeta.llm.components import component_labels
@@ -32,6 +35,8 @@ BANDS, ROWS = 40, 4
 GROUPS = 64
 LEAF = 32
 CHUNK = 2000
+SHINGLES = 1_000_000
+FEW = 4
 
 _FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
@@ -95,18 +100,20 @@ def _described(documents: DataFrame, id_col: str, text_col: str, size: int) -> D
 
 
 class _Connected:
-    """Which of ``n`` points are known to be connected."""
+    """Which points are known to be connected: those with the same label."""
 
-    def __init__(self, n: int):
-        self.label = np.arange(n)
+    def __init__(self, label: np.ndarray):
+        self.label = label
 
     def join(self, a: int, b: int) -> None:
         self.label[self.label == self.label[b]] = self.label[a]
 
 
-def connect_similar(sets: list[np.ndarray], percent: int = PERCENT, ask: np.ndarray | None = None) -> np.ndarray:
+def connect_similar(sets: list[np.ndarray], percent: int = PERCENT, ask: np.ndarray | None = None,
+                    groups: np.ndarray | None = None) -> np.ndarray:
     """A label for each set; sets are connected exactly if they have the same.
-    ``ask`` marks the sets whose partners are sought (all by default)."""
+    ``ask`` marks the sets whose partners are sought (all by default), and sets
+    with equal ``groups`` are connected already."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     points = np.stack([np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS) for s in sets])
     # Packed leaves: points in order of size, then of their fullest group.
@@ -116,7 +123,11 @@ def connect_similar(sets: list[np.ndarray], percent: int = PERCENT, ask: np.ndar
     smallest_size, largest_size = sizes[order][starts], np.maximum.reduceat(sizes[order], starts)
     # Jaccard >= p needs a common part of at least p / (1 + p) of both sizes.
     part = percent / (100 + percent) - 1e-9
-    known = _Connected(len(sets))
+    if groups is None:
+        known = _Connected(np.arange(len(sets)))
+    else:
+        _, member, group = np.unique(groups, return_index=True, return_inverse=True)
+        known = _Connected(member[group])
     for i in order if ask is None else np.flatnonzero(ask):
         leaves = np.flatnonzero((largest_size * 100 >= percent * sizes[i]) & (smallest_size * percent <= 100 * sizes[i])
                                 & (np.minimum(greatest, points[i]).sum(1) >= part * (sizes[i] + smallest_size)))
@@ -140,20 +151,77 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _connected(members: DataFrame, percent: int) -> DataFrame:
-    """``(node, leader, stray)`` for each chunk: nodes with the same leader are
-    connected. The leader is the cluster's pivot where that is one of them, and
-    the others are strays."""
+    """``(cluster, node, leader, size)`` for each chunk: nodes with the same
+    leader are connected. The leader is the pivot where that is one of them."""
     def connect(table: pa.Table) -> pa.Table:
         nodes, pivot = table.column("node").to_numpy(), table.column("pivot").to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
         ask = table.column("ask").to_numpy()
-        label = connect_similar(sets, percent, None if ask.all() else ask)
+        label = connect_similar(sets, percent, None if ask.all() else ask, table.column("label").to_numpy())
         leader = nodes[label]
         for i in np.flatnonzero(nodes == pivot):
             leader[label == label[i]] = nodes[i]
-        return pa.table({"node": nodes, "leader": leader, "stray": leader != pivot})
-
-    return members.groupBy("cluster", "chunk").applyInArrow(connect, "node long, leader long, stray boolean")
+        return pa.table({"cluster": table.column("cluster"), "node": nodes, "leader": leader,
+                         "size": np.fromiter(map(len, sets), np.int64, len(sets))})
+
+    return members.groupBy("cluster", "chunk").applyInArrow(connect, "cluster long, node long, leader long, size long")
+
+
+def _blocks(nodes: Column, shingles: Column) -> Column:
+    """Into how many blocks so many nodes with so many shingles are cut."""
+    return F.ceil(F.greatest(nodes / CHUNK, shingles / SHINGLES)).cast("long")
+
+
+def _places(rows: DataFrame) -> DataFrame:
+    """The clusters of ``(cluster, node, label, size)`` that have several labels:
+    ``pivot`` is the label of most shingles, all other nodes ask for partners.
+    All nodes are cut into ``blocks``, those that ask into ``askers``."""
+    labels = rows.groupBy("cluster", "label").agg(F.count("*").alias("n"), F.sum("size").alias("size"),
+                                                  F.bit_xor("node").alias("nodes"))
+    return (labels.groupBy("cluster").agg(F.max(F.struct("size", "label", "n")).alias("most"), F.sum("n").alias("n"),
+                                          F.sum("size").alias("size"), F.bit_xor("nodes").alias("nodes"))
+            .where(F.col("n") > F.col("most.n"))
+            .select("cluster", "n", "nodes", F.col("most.label").alias("pivot"), _blocks(F.col("n"), F.col("size")).alias("blocks"),
+                    _blocks(F.col("n") - F.col("most.n"), F.col("size") - F.col("most.size")).alias("askers")))
+
+
+def _meetings(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """``rows`` once for each chunk they are in. A chunk is one block of a cluster
+    and one block of those that ask."""
+    zero, asks = F.lit(0).cast("long"), F.col("label") != F.col("pivot")
+    own, asking = F.pmod(F.xxhash64("node"), "blocks"), F.pmod(F.xxhash64("node", F.lit(1)), "askers")
+    asked = F.transform(F.sequence(zero, F.col("askers") - 1), lambda k: own * F.col("askers") + k)
+    visited = F.transform(F.sequence(zero, F.col("blocks") - 1), lambda k: k * F.col("askers") + asking)
+    return (rows.join(places, "cluster")
+            .withColumn("chunk", F.explode(F.when(asks, F.array_union(asked, visited)).otherwise(asked)))
+            .select("cluster", "chunk", "node", "label", "pivot", (asks & (F.col("chunk") % F.col("askers") == asking)).alias("ask")))
+
+
+def _by_band(rows: DataFrame, described: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with each of their bands as the cluster, and the places of these.
+    Bands that the same nodes share are one place."""
+    bands = described.select("node", "bands").join(rows.select("node", "label", "size"), "node").dropDuplicates(["node"])
+    banded = bands.select(F.explode("bands").alias("cluster"), "node", "label", "size")
+    return banded, _places(banded).dropDuplicates(["n", "nodes"])
+
+
+def _links_across(rows: DataFrame, members: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """``(node, leader)`` links between the chunks of large clusters, whose nodes
+    are ``rows`` of ``(cluster, node, label, size)``, connected by label."""
+    sets = members.select("node", "shingles")
+    # First one node speaks for each connected group, so that large groups become one.
+    heads = (rows.groupBy("cluster", "label").agg(F.count("*").alias("n"), F.max(F.when(F.col("node") == F.col("label"), F.col("size"))).alias("size"))
+             .where("n > 1").select("cluster", F.col("label").alias("node"), "label", "size"))
+    spoken = _connected(_meetings(*_by_band(heads, described)).join(sets, "node"), percent).select("node", "leader").checkpoint()
+    joined = component_labels(spoken).select(F.col("node").alias("label"), F.col("label").alias("joined"))
+    rows = (rows.join(joined, "label", "left").select("cluster", "node", F.coalesce("joined", "label").alias("label"), "size")
+            .checkpoint())
+    places = _places(rows).checkpoint()
+    meetings = _meetings(rows, places.where(F.col("askers") <= FEW))
+    many = places.where(F.col("askers") > FEW)
+    if not many.isEmpty():
+        meetings = meetings.unionByName(_meetings(*_by_band(rows.join(many.select("cluster"), "cluster"), described)))
+    return spoken.unionByName(_connected(meetings.join(sets, "node"), percent).select("node", "leader"))
 
 
 def _members(documents: DataFrame, clusters: DataFrame, text_col: str, size: int) -> DataFrame:
@@ -195,22 +263,19 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     members = _members(documents, keyed, text_col, size).checkpoint()
 
     # The chunks of a large cluster share one node, the pivot, which ties them together.
-    chunks = (members.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"),
-                                             F.min_by("node", F.xxhash64("node")).alias("pivot")))
-    placed = members.join(chunks, "cluster").withColumn("ask", F.lit(True))
+    chunks = (members.groupBy("cluster").agg(_blocks(F.count("*"), F.sum(F.octet_length("shingles") / 8)).alias("chunks"),
+                                             F.min_by("node", F.xxhash64("node")).alias("pivot"))).checkpoint()
     own = F.pmod(F.xxhash64("node"), F.col("chunks"))
     all_chunks = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
-    is_pivot = F.col("node") == F.col("pivot")
-    connected = _connected(placed.withColumn("chunk", F.explode(F.when(is_pivot, all_chunks).otherwise(F.array(own)))),
-                           percent).checkpoint()
+    placed = (members.join(chunks, "cluster").withColumn("ask", F.lit(True)).withColumn("label", F.col("node"))
+              .withColumn("chunk", F.explode(F.when(F.col("node") == F.col("pivot"), all_chunks).otherwise(F.array(own)))))
+    connected = _connected(placed, percent).checkpoint()
     links = connected.select("node", "leader")
-    large = placed.where(F.col("chunks") > 1)
-    if not large.isEmpty():
-        # Only what is not tied to the pivot can still lack a link to another chunk.
-        strays = connected.where("stray").select("node", "stray").distinct()
-        asked = (large.join(strays, "node", "left").withColumn("ask", F.coalesce("stray", F.lit(False)))
-                 .withColumn("chunk", F.explode(F.when(F.col("ask"), all_chunks).otherwise(F.array(own)))).drop("stray"))
-        links = links.unionByName(_connected(asked, percent).select("node", "leader"))
+    # Only what is not tied to the pivot can still lack a link to another chunk.
+    large = connected.join(chunks.where(F.col("chunks") > 1), "cluster")
+    if not large.where(F.col("leader") != F.col("pivot")).isEmpty():
+        rows = large.select("cluster", "node", F.col("leader").alias("label"), "size").distinct()
+        links = links.unionByName(_links_across(rows, members, described, percent))
 
     labels = component_labels(links)
     known = (described.drop("bands").join(labels, "node", "left")

@@ -119,6 +119,30 @@ def test_shingle_join_equals_brute_force(spark, texts, empty, monkeypatch, chunk
     assert shingle_join.similar_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("few", [4, 1000])
+def test_shingle_join_bounds_every_group(spark, monkeypatch, few):
+    """Different texts with one passage in common are one cluster, but never one
+    group; the similar ones among them are found."""
+    monkeypatch.setattr(shingle_join, "CHUNK", 20)
+    monkeypatch.setattr(shingle_join, "FEW", few, raising=False)
+    groups, connected = [], shingle_join._connected
+
+    def counted(members, percent):
+        groups.extend(r["count"] for r in members.groupBy("cluster", "chunk").count().collect())
+        return connected(members, percent)
+
+    monkeypatch.setattr(shingle_join, "_connected", counted)
+    rng = random.Random(8)
+    passage = _prose(rng, 40)
+    own = [_prose(rng, 25) for _ in range(300)]
+    rows = [(i, f"{passage} {t}") for i, t in enumerate(own)]
+    rows += [(1000 + i, f"{passage} {own[i]} more") for i in range(0, 300, 10)]
+    rows += [(2000 + i, f"{passage} {own[7]} " + "and " * i) for i in range(1, 5)]
+    got = {r.doc_id: r.component_id for r in shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: 7 if i > 2000 else i % 1000 for i, _ in rows}
+    assert sum(groups) > 600 and max(groups) < 100
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_join, "SHARD", 400)
     monkeypatch.setattr(vector_join, "QUERIES", 300)

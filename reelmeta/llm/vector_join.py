@@ -2,9 +2,11 @@
 
 Vectors are dealt into shards, and one task builds each shard's navigable
 graph. Then every shard is asked for the neighbours of all vectors, a part of
-them in each task. Each task audits itself: it compares some of its queries with
-the whole shard and widens the beam until it finds what they find. Counts and
-one leader for each vector leave the task, never all pairs.
+them in each task. Each task audits itself: it compares queries with the whole
+shard until enough of them have a neighbour there, and widens the beam until the
+graph finds these neighbours too. Where links are so rare that all queries are
+compared, the result is exact. Counts and one leader for each vector leave the
+task, never all pairs.
 """
 
 from __future__ import annotations
@@ -41,11 +43,29 @@ def _unit(column: pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _audited_pairs(index: GraphIndex, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    wanted = int((queries[sample] @ index.vectors.T >= least).sum())
+def _audited_pairs(index: GraphIndex, queries: np.ndarray, least: float, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(query, vector)`` index pairs with a similarity of about ``least`` or
+    more. ``own`` is each query's own place in the index, or -1: finding itself
+    says nothing about the neighbours that a query misses."""
+    order = np.random.default_rng(0).permutation(len(queries))
+    wanted = np.zeros(len(queries), np.int64)
+    pairs = []
+    for at in range(0, len(order), AUDITED):
+        drawn = order[at:at + AUDITED]
+        who, which = np.nonzero(queries[drawn] @ index.vectors.T >= least)
+        pairs.append((drawn[who], which))
+        wanted[drawn] = np.bincount(who[which != own[drawn[who]]], minlength=len(drawn))
+        if np.count_nonzero(wanted) >= AUDITED:
+            break
+    else:
+        return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
+    sample = np.flatnonzero(wanted)
     beam = BEAM
-    while beam < len(index.vectors) and len(index.within(queries[sample], least, beam)[0]) < RECALL * wanted:
+    while beam < len(index.vectors):
+        who, which = index.within(queries[sample], least, beam)
+        found = np.bincount(who[which != own[sample[who]]], minlength=len(sample))
+        if np.minimum(found / wanted[sample], 1).mean() >= RECALL:
+            break
         beam *= 2
     return index.within(queries, least, beam)
 
@@ -100,7 +120,9 @@ def link_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str
             return pa.table({"node": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "leader": pa.array([], pa.int64())})
         index, vectors, held, copies = pickle.loads(built.column("index")[0].as_py())
         mine = _unit(queries.column("vector"))
-        a, b = _audited_pairs(index, mine.astype(np.float32), cosine - 1e-5)
+        by_node = np.argsort(held)
+        place = by_node[np.searchsorted(held, asked, sorter=by_node).clip(max=len(held) - 1)]
+        a, b = _audited_pairs(index, mine.astype(np.float32), cosine - 1e-5, np.where(held[place] == asked, place, -1))
         # The graph compares in single precision; the bound holds in double.
         exact = np.concatenate([np.einsum("ij,ij->i", mine[a[i:i + QUERIES]], vectors[b[i:i + QUERIES]]) >= cosine
                                 for i in range(0, len(a), QUERIES)] or [np.zeros(0, bool)])

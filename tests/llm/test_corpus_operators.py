@@ -162,6 +162,38 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert vector_join.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+class _ShortSighted:
+    """An index that finds a vector's neighbours only with a beam of 256; with
+    less it finds the vector itself and the neighbours in ``easy``."""
+
+    def __init__(self, vectors, easy=0):
+        self.vectors, self.easy = vectors, easy
+
+    def within(self, queries, least, beam):
+        a, b = np.nonzero(queries @ self.vectors.T >= least)
+        seen = (beam >= 256) | ((queries[a] == self.vectors[b]).all(1)) | (b < self.easy)
+        return a[seen], b[seen]
+
+
+@pytest.mark.parametrize("case", ["rare links", "other shard", "one large group"])
+def test_vector_audit_notices_missed_links(case):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(2000, 32))
+    easy = 0
+    if case == "one large group":
+        easy = 600
+        points[:easy] = points[0] + rng.normal(size=(easy, 32)) * 0.02
+        points[1300:] = points[600:1300] + rng.normal(size=(700, 32)) * 0.02
+    else:
+        points[1001:1005] = points[:4] + rng.normal(size=(4, 32)) * 0.02
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    held, queries, own = points, points, np.arange(2000)
+    if case == "other shard":
+        held, queries, own = points[:1000], points[1000:], np.full(1000, -1)
+    got = vector_join._audited_pairs(_ShortSighted(held, easy), queries, 0.95, own)
+    assert set(zip(*got)) == set(zip(*np.nonzero(queries @ held.T >= 0.95)))
+
+
 def test_component_labels(spark):
     pairs = [(i, i + 1) for i in range(30)] + [(50, 40), (60, 50), (70, 70)]
     got = {r.node: r.label for r in component_labels(spark.createDataFrame(pairs, "a long, b long")).collect()}

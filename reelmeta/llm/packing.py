@@ -33,7 +33,7 @@ SEQUENCES_PER_TASK_BITS = 40
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 #: The printable character that byte-level models write for each byte.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTE_CHARACTERS = {b: b for b in _PRINTABLE} | {
+BYTE_CHARACTERS = {b: b for b in _PRINTABLE} | {
     b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -71,7 +71,7 @@ class WordTokenizer:
     def _part(self, text: str) -> list[int]:
         ids = self._parts.get(text)
         if ids is None:
-            written = text if text.isascii() else text.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            written = text if text.isascii() else text.encode().decode("latin-1").translate(BYTE_CHARACTERS)
             ids = self._parts[text] = [t.id for t in self._model.tokenize(written)]
         return ids
 

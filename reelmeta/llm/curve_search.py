@@ -27,7 +27,7 @@ RECALL = 0.97
 CURVES = 4
 DIMENSIONS = 6
 BITS = 10
-BLOCK = 5_000
+BLOCK_NUMBERS = 2 << 20
 QUERIES = 5_000
 AUDITED = 200
 COMPARED_AT_ONCE = 256
@@ -136,6 +136,17 @@ def _placed(rows: DataFrame, longest: float) -> DataFrame:
     return rows.mapInArrow(place, "vec_id long, width int, query boolean, curve int, place long")
 
 
+def _blocks(placed: DataFrame, size: int) -> DataFrame:
+    """``placed`` in the order of the curves, cut into ``block``s of ``size`` rows."""
+    rows = placed.orderBy("curve", "width", "place", "vec_id").withColumn("at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("at", 33)  # these IDs count the rows of each partition from its number times 2**33
+    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = rows.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select("part", F.coalesce(before, F.lit(0)).alias("before"))
+    place = F.col("before") + F.col("at").bitwiseAND((1 << 33) - 1)
+    return (rows.withColumn("part", part).join(F.broadcast(parts), "part")
+            .select("vec_id", "width", "query", "curve", F.floor(place / size).alias("block")))
+
+
 def _audit(rows: DataFrame, blocks: DataFrame, count: int, recall: float) -> tuple[int, int]:
     """``(curves, reach)``: the fewest blocks that show a sample of queries ``recall``
     of their true neighbours, as curves and blocks to either side."""
@@ -181,11 +192,11 @@ def search_nearest(embeddings: DataFrame, asks: Column, id_col: str = "vec_id",
             .groupBy("vec_id").agg(F.min("vector").alias("vector"), F.bool_or("asks").alias("asks"))
             .withColumn("width", F.size("vector"))).checkpoint()
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    total, asking, longest = rows.agg(F.count("*"), F.count_if("asks"), F.max(length)).first()
-    along = -(-total // BLOCK) or 1
+    total, asking, longest, widest = rows.agg(F.count("*"), F.count_if("asks"), F.max(length), F.max("width")).first()
+    size = max(BLOCK_NUMBERS // (widest or 1), count)
+    along = -(-total // size) or 1
 
-    blocks = (_placed(rows, longest or 1.0).repartitionByRange(along * CURVES, "curve", "width", "place", "vec_id")
-              .withColumn("block", F.spark_partition_id()).checkpoint())
+    blocks = _blocks(_placed(rows, longest or 1.0), size)
     curves, reach = _audit(rows, blocks, count, recall)
     used = blocks.where(F.col("curve") < curves)
     parts = -(-asking * min(2 * reach + 1, along) // (along * QUERIES)) or 1

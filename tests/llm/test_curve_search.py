@@ -28,7 +28,7 @@ def test_curve_steps_between_neighbouring_cells():
 
 
 def test_recall_on_grouped_and_loose_vectors(spark, monkeypatch):
-    monkeypatch.setattr(curve_search, "BLOCK", 300)
+    monkeypatch.setattr(curve_search, "BLOCK_NUMBERS", 300 * 16)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(60, 16))
     grouped = centres[rng.integers(0, 60, 3000)] + rng.normal(size=(3000, 16)) * 0.1

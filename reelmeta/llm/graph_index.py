@@ -9,6 +9,8 @@ All queries take each step together, so a step is a few array operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 LINKS = 16
@@ -93,8 +95,10 @@ class GraphIndex:
             best = self._search(queries, links, best, 4)[0][:, 0]
         return best
 
-    def _search(self, queries: np.ndarray, links: np.ndarray, start: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``beam`` vectors met on the way from ``start``, best first."""
+    def _search(self, queries: np.ndarray, links: np.ndarray, start: np.ndarray, beam: int,
+                floor: float = -1.5) -> tuple[np.ndarray, np.ndarray]:
+        """The best ``beam`` vectors met on the way from ``start``, best first. Only
+        vectors that are closer than ``floor`` lead on to others."""
         count = len(queries)
         rows = np.arange(count)
         ids = np.zeros((count, beam), np.int64)
@@ -121,7 +125,7 @@ class GraphIndex:
             best = np.argsort(-all_close, 1, kind="stable")[:, :beam]
             close[rows] = np.take_along_axis(all_close, best, 1)
             ids[rows] = np.take_along_axis(np.hstack([ids[rows], near]), best, 1)
-            open_[rows] = np.take_along_axis(np.hstack([open_[rows], fresh]), best, 1) & (close[rows] > -1.5)
+            open_[rows] = np.take_along_axis(np.hstack([open_[rows], fresh]), best, 1) & (close[rows] > floor)
             rows = rows[open_[rows].any(1)]
         return ids, close
 
@@ -129,7 +133,18 @@ class GraphIndex:
         """``(query, vector)`` index pairs with a similarity of about ``least``
         or more. A beam that such vectors fill is doubled, up to a full
         comparison."""
-        pairs = []
+        return self._reached(queries, least, beam, lambda asked, width: self._search(
+            queries[asked], self.layers[-1], self._entries(queries[asked], len(self.layers) - 1), width))
+
+    def around(self, members: np.ndarray, least: float, beam: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
+        """The same for ``members``, places in this graph. These searches begin at
+        the vector itself and go on only from vectors closer than ``floor``."""
+        return self._reached(self.vectors[members], least, beam, lambda asked, width: self._search(
+            self.vectors[members[asked]], self.layers[-1], members[asked], width, floor))
+
+    def _reached(self, queries: np.ndarray, least: float, beam: int,
+                 search: Callable[[np.ndarray, int], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        pairs = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         for at in range(0, len(queries), BLOCK):
             asked, width = np.arange(at, min(at + BLOCK, len(queries))), beam
             while len(asked):
@@ -137,12 +152,9 @@ class GraphIndex:
                     who, which = np.nonzero(queries[asked] @ self.vectors.T >= least)
                     pairs.append((asked[who], which))
                     break
-                ids, close = self._search(queries[asked], self.layers[-1],
-                                          self._entries(queries[asked], len(self.layers) - 1), width)
+                ids, close = search(asked, width)
                 full = close[:, -1] >= least
                 who, which = np.nonzero((close >= least) & ~full[:, None])
                 pairs.append((asked[who], ids[who, which]))
                 asked, width = asked[full], width * 2
-        if not pairs:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])

@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmeta.llm.text_batches import ngram_buckets, sums_between, text_bytes, text_slices, word_hashes
+from reelmeta.llm.worker_memory import release
 from reelmeta.session import work_dir
 
 BITS = 16
 TARGET_SAMPLE = 20_000
 SMOOTHING = 1.0
-#: A document may be up to e**EVIDENCE times likelier as raw text than as good text.
-EVIDENCE = 25.0
+#: Standard errors by which the sample may exceed the labelled share of good documents.
+ALLOWANCE = 2.0
 #: A topic's share of a target sample of n documents is off by some 1/sqrt(n);
 #: every n-gram gets so many times that error as the benefit of the doubt.
 DOUBT = 5.0
@@ -86,6 +87,7 @@ def fit_importance(documents: DataFrame, target_ids: DataFrame, id_col: str = "d
               .orderBy(F.xxhash64("id"), "id").limit(target_sample).toArrow().column("id").combine_chunks())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         raw, target = np.zeros(FEATURES, np.int64), np.zeros(FEATURES, np.int64)
         for batch in batches:
             for rows, texts in text_slices(batch, "text"):
@@ -116,16 +118,15 @@ def fit_importance(documents: DataFrame, target_ids: DataFrame, id_col: str = "d
     return ImportanceModel(ratio)
 
 
-def resample(documents: DataFrame, model: ImportanceModel, id_col: str = "doc_id", text_col: str = "text",
-             size: int | None = None, seed: int = SEED) -> DataFrame:
+def resample(documents: DataFrame, model: ImportanceModel, share: float, id_col: str = "doc_id", text_col: str = "text",
+             seed: int = SEED) -> DataFrame:
     """``documents`` with ``log_importance`` and ``chosen``.
 
-    ``size`` documents are chosen (to within a millionth of all rows); without
-    it, as many as have an importance above ``-EVIDENCE``, so a document is
-    turned away only for clear evidence, never for being short.
+    ``share`` of all rows is chosen (to within a millionth): those of greatest
+    importance after each has got its Gumbel noise.
     The noise comes from a hash of the row's ID and text, so reruns agree and
-    equal rows are chosen together. A null or empty text has importance 0. Columns that are named like the two new ones are
-    replaced. An empty table gives no rows."""
+    equal rows are chosen together. A null or empty text has importance 0. Columns
+    that are named like the two new ones are replaced. An empty table gives no rows."""
     @F.arrow_udf("double")
     def log_importance(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
@@ -136,19 +137,25 @@ def resample(documents: DataFrame, model: ImportanceModel, id_col: str = "doc_id
     uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     scored = documents.withColumn("log_importance", log_importance(text))
     noisy = F.col("log_importance") - F.log(-F.log(uniform))
-    wanted = F.lit(size) if size is not None else F.count_if(F.col("log_importance") > -EVIDENCE)
+    if not 0 < share < 1:
+        return scored.withColumn("chosen", F.lit(share > 0))
     work_dir(documents.sparkSession)
-    weights = scored.select("log_importance", noisy.alias("noisy")).checkpoint()
-    count = weights.agg(wanted.alias("wanted"), F.count("*").alias("all")).first()
-    if count["wanted"] <= 0 or count["wanted"] >= count["all"]:
-        return scored.withColumn("chosen", F.lit(count["wanted"] > 0))
-    least = weights.agg(F.percentile_approx("noisy", 1 - count["wanted"] / count["all"], 1_000_000)).first()[0]
+    weights = scored.select(noisy.alias("noisy")).checkpoint()
+    least = weights.agg(F.percentile_approx("noisy", 1 - share, 1_000_000)).first()[0]
     return scored.withColumn("chosen", noisy > least)
 
 
+def good_share(labels: DataFrame) -> float:
+    """The share of good documents to expect, with an ``ALLOWANCE`` so that an error
+    of the estimate lets in some doubtful documents rather than turn away good ones.
+    Without labels it is 1."""
+    good, count = labels.agg(F.avg("quality"), F.count("quality")).first()
+    return min(good + ALLOWANCE * (good * (1 - good) / count) ** 0.5, 1.0) if count else 1.0
+
+
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` scored and chosen with the ones labelled good as target."""
-    return resample(documents, fit_importance(documents, labels.where("quality = 1").select("doc_id")))
+    return resample(documents, fit_importance(documents, labels.where("quality = 1").select("doc_id")), good_share(labels))
 
 
 def classified_quality(spark: SparkSession, tables: str) -> DataFrame:

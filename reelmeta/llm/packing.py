@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmeta.llm.text_batches import text_slices
+from reelmeta.llm.worker_memory import keep
 
 CAPACITY = 4096
 SHORTEST_CUT = 16
@@ -36,7 +37,9 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARACTERS = {b: b for b in _PRINTABLE} | {
     b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
-_tokenizers: dict[str, WordTokenizer] = {}
+
+def _id_bytes(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 class WordTokenizer:
@@ -58,28 +61,25 @@ class WordTokenizer:
     @classmethod
     def shared(cls, definition: str) -> WordTokenizer:
         """The tokenizer that all tasks of one Python worker use."""
-        if definition not in _tokenizers:
-            _tokenizers.clear()
-            _tokenizers[definition] = cls(definition)
-        return _tokenizers[definition]
+        return keep((cls, definition), lambda: cls(definition))
 
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
-        self._parts: dict[str, list[int]] = {}
+        self._parts: dict[str, bytes] = {}
         self._ids, self._ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _part(self, text: str) -> list[int]:
+    def _part(self, text: str) -> bytes:
         ids = self._parts.get(text)
         if ids is None:
             written = text if text.isascii() else text.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-            ids = self._parts[text] = [t.id for t in self._model.tokenize(written)]
+            ids = self._parts[text] = _id_bytes([t.id for t in self._model.tokenize(written)])
         return ids
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         plain = [_PLAIN_WORD.fullmatch(w) for w in words]
         others = iter(self._tokenizer.encode_batch_fast([w for w, m in zip(words, plain) if not m],
                                                         add_special_tokens=False))
-        return [self._part(m[1].lower()) + (self._part(m[2]) if m[2] else []) if m else next(others).ids
+        return [self._part(m[1].lower()) + (self._part(m[2]) if m[2] else b"") if m else _id_bytes(next(others).ids)
                 for m in plain]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,9 +93,9 @@ class WordTokenizer:
         if new:
             encoded = self._encode_words(new)
             known.update(zip(new, range(len(known), len(known) + len(new))))
-            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
             self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
-            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())])
+            self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(encoded), np.uint32)])
         word = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         begin = self._ends[word]
         size = self._ends[word + 1] - begin

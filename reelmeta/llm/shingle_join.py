@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from reelmeta.llm.components import component_labels
 from reelmeta.llm.text_batches import mixed, text_slices, window_hashes, word_hashes
+from reelmeta.llm.worker_memory import release
+from reelmeta.operators.joins import lookup_join
 from reelmeta.session import work_dir
 
 WORDS = 5
@@ -79,6 +81,7 @@ def band_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 def _described(documents: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
     """``(doc_id, text_key, n_shingles, node, bands)`` for every row."""
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for rows, texts in text_slices(batch, "text"):
                 hashes, first = shingle_sets(texts, size)
@@ -154,6 +157,7 @@ def _connected(members: DataFrame, percent: int) -> DataFrame:
     """``(cluster, node, leader, size)`` for each chunk: nodes with the same
     leader are connected. The leader is the pivot where that is one of them."""
     def connect(table: pa.Table) -> pa.Table:
+        release()
         nodes, pivot = table.column("node").to_numpy(), table.column("pivot").to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
         ask = table.column("ask").to_numpy()
@@ -224,9 +228,11 @@ def _links_across(rows: DataFrame, members: DataFrame, described: DataFrame, per
     return spoken.unionByName(_connected(meetings.join(sets, "node"), percent).select("node", "leader"))
 
 
-def _members(documents: DataFrame, clusters: DataFrame, text_col: str, size: int) -> DataFrame:
-    """``(cluster, node, shingles)`` for one document of each clustered node."""
+def _members(documents: DataFrame, clusters: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
+    """``(cluster, node, shingles)`` for the document that stands for each clustered
+    node. Copies of its text stay behind."""
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for rows, texts in text_slices(batch, "text"):
                 hashes, first = shingle_sets(texts, size)
@@ -235,8 +241,8 @@ def _members(documents: DataFrame, clusters: DataFrame, text_col: str, size: int
                                                  ["cluster", "node", "shingles"])
 
     text = F.col(text_col).cast("string")
-    return (documents.select(text.alias("text"), F.xxhash64(text).alias("text_key")).join(clusters, "text_key")
-            .select("cluster", "node", "text").mapInArrow(read, "cluster long, node long, shingles binary")
+    rows = documents.select(text.alias("text"), F.struct(F.xxhash64(text).alias("text_key"), F.col(id_col).alias("doc_id")).alias("row_key"))
+    return (rows.join(clusters, "row_key").select("cluster", "node", "text").mapInArrow(read, "cluster long, node long, shingles binary")
             .dropDuplicates(["node"]))
 
 
@@ -253,14 +259,14 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     work_dir(documents.sparkSession)
     described = _described(documents, id_col, text_col, size).checkpoint()
     nodes = (described.where(F.col("node").isNotNull()).groupBy("node")
-             .agg(F.min("text_key").alias("text_key"), F.first("bands").alias("bands")))
+             .agg(F.min(F.struct("text_key", "doc_id")).alias("row_key"), F.first("bands").alias("bands")))
     banded = nodes.select("node", F.explode("bands").alias("band"))
     leaders = (banded.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
                .where(F.col("leader") < F.col("last")).select("band", "leader"))
     near = banded.join(leaders, "band").where(F.col("node") != F.col("leader")).select("leader", "node").distinct()
     clusters = component_labels(near).select("node", F.col("label").alias("cluster"))
-    keyed = clusters.join(nodes.select("node", "text_key"), "node")
-    members = _members(documents, keyed, text_col, size).checkpoint()
+    keyed = clusters.join(nodes.select("node", "row_key"), "node")
+    members = _members(documents, keyed, id_col, text_col, size).checkpoint()
 
     # The chunks of a large cluster share one node, the pivot, which ties them together.
     chunks = (members.groupBy("cluster").agg(_blocks(F.count("*"), F.sum(F.octet_length("shingles") / 8)).alias("chunks"),

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from reelmeta.llm.packing import BYTE_CHARACTERS, tokenizer_path
 from reelmeta.llm.text_batches import sums_between, text_slices
+from reelmeta.llm.worker_memory import keep
 from reelmeta.operators.joins import lookup_join
 from reelmeta.session import work_dir
 
@@ -43,8 +44,6 @@ _BLOCK = ("block long, text_keys array<string>, copies array<long>, n_a array<lo
           "n_links array<long>, groups_sha256 array<string>, words array<int>, word_ends array<long>, links array<int>, "
           "link_ends array<long>, pairs array<long>, pair_counts array<long>")
 
-_aligners: dict[tuple[str, bytes], WordAligner] = {}
-
 
 def align(ends_a: list[int], ends_b: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
     """``(links, groups)`` of two token sequences over the same bytes, given the
@@ -86,10 +85,7 @@ class WordAligner:
     @classmethod
     def shared(cls, definition: str, pieces: bytes) -> WordAligner:
         """The aligner that all tasks of one Python worker use."""
-        if (definition, pieces) not in _aligners:
-            _aligners.clear()
-            _aligners[definition, pieces] = cls(definition, pieces)
-        return _aligners[definition, pieces]
+        return keep((cls, definition, pieces), lambda: cls(definition, pieces))
 
     def _forget(self) -> None:
         self.numbers: dict[str, int] = {}

@@ -1,12 +1,10 @@
 """Link embeddings of high cosine similarity and group what is connected.
 
-Vectors are dealt into shards, and one task builds each shard's navigable
-graph. Then every shard is asked for the neighbours of all vectors, a part of
-them in each task. Each task audits itself: it compares queries with the whole
-shard until enough of them have a neighbour there, and widens the beam until the
-graph finds these neighbours too. Where links are so rare that all queries are
-compared, the result is exact. Counts and one leader for each vector leave the
-task, never all pairs.
+Vectors are dealt into shards. One task builds the navigable graph of each shard
+and widens its searches until audits find their neighbours. Then every shard is
+asked for the neighbours of all vectors, a part of them in each task: its own
+vectors begin at their place in the graph, those of other shards at the top.
+Counts and one leader for each vector leave the task, never all pairs.
 """
 
 from __future__ import annotations
@@ -27,7 +25,10 @@ SHARD = 60_000
 QUERIES = 10_000
 BEAM = 32
 AUDITED = 200
+MOST_DRAWN = 5_000
 RECALL = 0.99
+#: What single precision may be off by.
+SLACK = 1e-5
 
 
 def _usable(vector: Column) -> Column:
@@ -43,31 +44,46 @@ def _unit(column: pa.ChunkedArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _audited_pairs(index: GraphIndex, queries: np.ndarray, least: float, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(query, vector)`` index pairs with a similarity of about ``least`` or
-    more. ``own`` is each query's own place in the index, or -1: finding itself
-    says nothing about the neighbours that a query misses."""
-    order = np.random.default_rng(0).permutation(len(queries))
-    wanted = np.zeros(len(queries), np.int64)
-    pairs = []
-    for at in range(0, len(order), AUDITED):
-        drawn = order[at:at + AUDITED]
-        who, which = np.nonzero(queries[drawn] @ index.vectors.T >= least)
-        pairs.append((drawn[who], which))
-        wanted[drawn] = np.bincount(who[which != own[drawn[who]]], minlength=len(drawn))
-        if np.count_nonzero(wanted) >= AUDITED:
-            break
-    else:
-        return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
-    sample = np.flatnonzero(wanted)
+def audited_beam(index: GraphIndex, least: float) -> int:
+    """The narrowest beam that finds ``RECALL`` of the neighbours of new vectors,
+    each put just within reach of one in the index. All their neighbours are known
+    from a full comparison. Such queries exist however rare links are, and they are
+    as far from their neighbours as links allow."""
+    rng = np.random.default_rng(1)
+    near = index.vectors[rng.integers(0, len(index.vectors), AUDITED)]
+    aside = rng.normal(size=near.shape)
+    aside -= np.einsum("ij,ij->i", aside, near)[:, None] * near
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True) + 1e-12
+    cosine = least + 0.1 * (1 - least)
+    queries = (cosine * near + np.sqrt(1 - cosine**2) * aside).astype(np.float32)
+    wanted = np.count_nonzero(queries @ index.vectors.T >= least, axis=1)
     beam = BEAM
     while beam < len(index.vectors):
-        who, which = index.within(queries[sample], least, beam)
-        found = np.bincount(who[which != own[sample[who]]], minlength=len(sample))
-        if np.minimum(found / wanted[sample], 1).mean() >= RECALL:
+        found = np.bincount(index.within(queries, least, beam)[0], minlength=AUDITED)
+        if (found[wanted > 0] / wanted[wanted > 0]).mean() >= RECALL:
             break
         beam *= 2
-    return index.within(queries, least, beam)
+    return beam
+
+
+def audited_floor(index: GraphIndex, least: float) -> float:
+    """How far the searches that begin at a vector of the index must go on: the
+    highest floor that finds ``RECALL`` of the neighbours of a sample. It is drawn
+    until ``AUDITED`` vectors with neighbours are known, or ``MOST_DRAWN`` in all."""
+    drawn = np.random.default_rng(2).permutation(len(index.vectors))[:MOST_DRAWN]
+    wanted = np.zeros(0, np.int64)
+    for at in range(0, len(drawn), AUDITED):
+        near = index.vectors[drawn[at:at + AUDITED]] @ index.vectors.T >= least
+        wanted = np.append(wanted, near.sum(1) - 1)
+        if np.count_nonzero(wanted > 0) >= AUDITED:
+            break
+    linked = wanted > 0
+    drawn, wanted = drawn[:len(wanted)][linked], wanted[linked]
+    for floor in (1 - 2 * (1 - least), 1 - 4 * (1 - least), 1 - 8 * (1 - least)):
+        found = np.bincount(index.around(drawn, least, BEAM, floor)[0], minlength=len(drawn)) - 1
+        if not len(drawn) or (found / wanted).mean() >= RECALL:
+            return floor
+    return -1.5
 
 
 def _leaders(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -111,18 +127,25 @@ def link_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str
         held = members.column("node").to_numpy()
         order = np.random.default_rng(0).permutation(np.argsort(held))
         vectors = _unit(members.column("vector"))[order]
-        shard = pickle.dumps((GraphIndex(vectors), vectors, held[order], members.column("copies").to_numpy()[order]))
+        index = GraphIndex(vectors)
+        least = cosine - SLACK
+        beam = audited_beam(index, least) if shards > 1 else BEAM  # only for vectors of other shards
+        shard = pickle.dumps((index, beam, audited_floor(index, least), vectors, held[order], members.column("copies").to_numpy()[order]))
         return members.select(["width", "shard"]).slice(0, 1).append_column("index", pa.array([shard], pa.binary()))
 
     def search(built: pa.Table, queries: pa.Table) -> pa.Table:
         asked = queries.column("node").to_numpy()
         if not len(built) or not len(asked):
             return pa.table({"node": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "leader": pa.array([], pa.int64())})
-        index, vectors, held, copies = pickle.loads(built.column("index")[0].as_py())
+        index, beam, floor, vectors, held, copies = pickle.loads(built.column("index")[0].as_py())
         mine = _unit(queries.column("vector"))
         by_node = np.argsort(held)
         place = by_node[np.searchsorted(held, asked, sorter=by_node).clip(max=len(held) - 1)]
-        a, b = _audited_pairs(index, mine.astype(np.float32), cosine - 1e-5, np.where(held[place] == asked, place, -1))
+        inside = held[place] == asked
+        own, other = np.flatnonzero(inside), np.flatnonzero(~inside)
+        own_a, own_b = index.around(place[own], cosine - SLACK, BEAM, floor)
+        other_a, other_b = index.within(mine[other].astype(np.float32), cosine - SLACK, beam)
+        a, b = np.concatenate([own[own_a], other[other_a]]), np.concatenate([own_b, other_b])
         # The graph compares in single precision; the bound holds in double.
         exact = np.concatenate([np.einsum("ij,ij->i", mine[a[i:i + QUERIES]], vectors[b[i:i + QUERIES]]) >= cosine
                                 for i in range(0, len(a), QUERIES)] or [np.zeros(0, bool)])

@@ -9,10 +9,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelmeta.llm import (divergence, importance, language_codes, line_runs, mixing, packing, personal_data,
                           preferences, shingle_join, text_batches, vector_join)
 from reelmeta.llm.components import component_labels
+from reelmeta.llm.graph_index import GraphIndex
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string"
@@ -162,36 +164,26 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert vector_join.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
-class _ShortSighted:
-    """An index that finds a vector's neighbours only with a beam of 256; with
-    less it finds the vector itself and the neighbours in ``easy``."""
-
-    def __init__(self, vectors, easy=0):
-        self.vectors, self.easy = vectors, easy
-
-    def within(self, queries, least, beam):
-        a, b = np.nonzero(queries @ self.vectors.T >= least)
-        seen = (beam >= 256) | ((queries[a] == self.vectors[b]).all(1)) | (b < self.easy)
-        return a[seen], b[seen]
-
-
-@pytest.mark.parametrize("case", ["rare links", "other shard", "one large group"])
-def test_vector_audit_notices_missed_links(case):
+@pytest.mark.parametrize("case", ["rare links", "small groups", "one large group"])
+def test_vector_searches_are_widened_until_they_find_links(case):
     rng = np.random.default_rng(4)
-    points = rng.normal(size=(2000, 32))
-    easy = 0
+    points = rng.normal(size=(4000, 32))
     if case == "one large group":
-        easy = 600
-        points[:easy] = points[0] + rng.normal(size=(easy, 32)) * 0.02
-        points[1300:] = points[600:1300] + rng.normal(size=(700, 32)) * 0.02
+        points[:900] = points[0] + rng.normal(size=(900, 32)) * 0.1
+    elif case == "small groups":
+        points[2000:] = points[:2000] + rng.normal(size=(2000, 32)) * 0.25
     else:
         points[1001:1005] = points[:4] + rng.normal(size=(4, 32)) * 0.02
-    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
-    held, queries, own = points, points, np.arange(2000)
-    if case == "other shard":
-        held, queries, own = points[:1000], points[1000:], np.full(1000, -1)
-    got = vector_join._audited_pairs(_ShortSighted(held, easy), queries, 0.95, own)
-    assert set(zip(*got)) == set(zip(*np.nonzero(queries @ held.T >= 0.95)))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    order = rng.permutation(4000)
+    index = GraphIndex(points[order])
+    near = index.vectors @ index.vectors.T >= 0.95
+    own = index.around(np.arange(4000), 0.95, vector_join.BEAM, vector_join.audited_floor(index, 0.95))
+    asked = (points[order] + rng.normal(size=points.shape) * 0.01).astype(np.float32)
+    asked /= np.linalg.norm(asked, axis=1, keepdims=True)
+    other = index.within(asked, 0.95, vector_join.audited_beam(index, 0.95))
+    for (a, b), true in ((own, near), (other, asked @ index.vectors.T >= 0.95)):
+        assert true[a, b].all() and len(set(zip(a, b))) == len(a) >= 0.98 * true.sum()
 
 
 def test_component_labels(spark):
@@ -216,9 +208,12 @@ def test_rule_figures_and_divergence(documents, texts, empty):
 
 def test_labels_are_learned(spark, data_dir, documents, empty):
     """Held-out accuracy over a real table."""
-    tables = os.path.join(data_dir, "sf0.01")
-    scored = importance.classified_quality(spark, tables).join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").toPandas()
-    assert (scored.kept == (scored.quality == 1)).mean() > 0.97
+    tables = os.path.join(data_dir, "sf0.1")
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    shown = labels.where(F.crc32(F.col("doc_id").cast("string")) % 2 == 0)
+    scored = (importance.good_documents(spark.read.parquet(f"{tables}/documents.parquet"), shown)
+              .join(labels.join(shown, "doc_id", "left_anti"), "doc_id").toPandas())
+    assert (scored.chosen == (scored.quality == 1)).mean() > 0.97
     named = language_codes.identified_languages(spark, tables).where("held_out").join(
         spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang"), "doc_id").toPandas()
     assert (named.lang == named.lang_pred).mean() > 0.97

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelmeta.functions.parse import is_returning, parse_program_id, status_of
 from reelmeta.functions.text import has_tt_prefix, is_nonempty, strip_ws
 from reelmeta.operators.joins import only_keys
-from reelmeta.sources.tables import scan_catalog, scan_program_links
+from reelmeta.sources.tables import row_id, scan_catalog, scan_program_links
 
 MERGED_COLUMNS = ("imdb_id", "program_id", "import_id", "primary_genre", "logline")
 
@@ -47,7 +47,7 @@ def catalog_program_ids_cleaned(catalog: DataFrame) -> DataFrame:
     """Every catalog row's program number as a 64-bit integer, null when
     unparsable."""
     c = scan_catalog(catalog)
-    return c.select(F.col("row_seq").cast("bigint"), parse_program_id("program_id").alias("program_id"))
+    return c.select(row_id(c), parse_program_id("program_id").alias("program_id"))
 
 
 def catalog_status(merged: DataFrame) -> DataFrame:

@@ -79,8 +79,9 @@ def valid_title_rows(titles: DataFrame, id_column: str = "titleId") -> DataFrame
 
 def titles_by_year(titles: DataFrame, year: int | None) -> DataFrame:
     """Title rows of one cleaned release year; ``None`` or 0 keeps every row."""
-    t = scan_titles(titles).select(
-        F.col("row_seq").cast("bigint"), F.col("imdb_id").alias("titleId"),
+    t = scan_titles(titles)
+    t = t.select(
+        row_id(t), F.col("imdb_id").alias("titleId"),
         parse_year("year").alias("release_year"))
     if year:
         t = t.where(F.col("release_year") == F.lit(int(year)))
@@ -92,7 +93,7 @@ def unparsable_title_fields(titles: DataFrame) -> DataFrame:
     one row per ``row_seq`` (re-delivered copies collapse)."""
     t = scan_titles(titles)
     flagged = t.select(
-        F.col("row_seq").cast("bigint"), F.col("imdb_id").alias("titleId"),
+        row_id(t), F.col("imdb_id").alias("titleId"),
         F.coalesce(is_nonempty("year") & parse_year("year").isNull(), F.lit(False)).alias("bad_year"),
         genre_is_unparsable("genres").alias("bad_genres"),
         company_is_unparsable("companies").alias("bad_companies"),
@@ -105,10 +106,10 @@ def duplicate_title_versions(titles: DataFrame) -> DataFrame:
     """Titles held in two or more versions (distinct ``row_seq``), with the
     version count and the winning (greatest) ``row_seq``."""
     t = scan_titles(titles).where(is_nonempty("imdb_id"))
-    return (t.groupBy("imdb_id")
-            .agg(F.count_distinct("row_seq").alias("versions"),
-                 F.max("row_seq").cast("bigint").alias("winning_row_seq"))
-            .where(F.col("versions") >= 2))
+    versions = (t.groupBy("imdb_id")
+                .agg(F.count_distinct("row_seq").alias("versions"), F.max("row_seq").alias("row_seq"))
+                .where(F.col("versions") >= 2))
+    return versions.select("imdb_id", "versions", row_id(versions).alias("winning_row_seq"))
 
 
 def same_name_titles(canonical: DataFrame) -> DataFrame:

@@ -121,3 +121,13 @@ component AS (SELECT node, min(other) AS label FROM reach GROUP BY node),
 titles AS (SELECT substr(node, 3) AS imdb_id, label FROM component WHERE starts_with(node, 't:'))
 SELECT imdb_id, min(imdb_id) OVER (PARTITION BY label) AS cluster_id,
   count(*) OVER (PARTITION BY label) AS cluster_size FROM titles"""
+
+CATALOG_STATUS_HISTORY_SQL = f"""WITH numbered AS (
+  SELECT DISTINCT program_imdb_id AS imdb_id, row_seq, updated_at AS changed_at, {_T.parse_int('program_id', 'BIGINT')} AS number
+  FROM content_info WHERE program_imdb_id <> ''),
+merging AS (SELECT *, last_value(number IGNORE NULLS) OVER (PARTITION BY imdb_id ORDER BY row_seq ROWS UNBOUNDED PRECEDING) AS program_id
+  FROM numbered),
+states AS (SELECT *, CASE WHEN coalesce(program_id <> 0, false) THEN 'Returning' ELSE 'Fresh' END AS status FROM merging),
+followed AS (SELECT *, lag(status) OVER (PARTITION BY imdb_id ORDER BY row_seq) AS previous_status FROM states)
+SELECT imdb_id, row_seq, changed_at, program_id, status, previous_status FROM followed
+WHERE status IS DISTINCT FROM previous_status"""

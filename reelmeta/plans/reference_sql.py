@@ -40,6 +40,7 @@ def reference_sql() -> dict[str, str]:
         "fresh_returning_by_sheet": sheets.FRESH_RETURNING_BY_SHEET_SQL,
         "normalized_lookup_ids": lookups.NORMALIZED_LOOKUP_IDS_SQL,
         "title_profiles_from_requests": lookups.TITLE_PROFILES_FROM_REQUESTS_SQL,
+        "outdated_lookup_answers": lookups.OUTDATED_LOOKUP_ANSWERS_SQL,
         "program_profiles_from_requests": lookups.PROGRAM_PROFILES_FROM_REQUESTS_SQL,
         "unresolved_program_requests": lookups.UNRESOLVED_PROGRAM_REQUESTS_SQL,
         "top_requested_titles_daily": lookups.TOP_REQUESTED_TITLES_DAILY_SQL,

@@ -60,8 +60,6 @@ def work_dir(spark: SparkSession) -> str:
         return sc.getCheckpointDir() or configured
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    path = tempfile.mkdtemp(prefix="reelmeta-work-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelmeta-work-"))
+    return sc.getCheckpointDir()
 

@@ -100,18 +100,20 @@ def row_id(scanned: DataFrame) -> Column:
     return F.col("row_seq").cast("bigint").alias("row_seq")
 
 
-def scan_titles(df: DataFrame, order_by: str | None = None) -> DataFrame:
+def scan_titles(df: DataFrame, order_by: str | None = None, *further: str) -> DataFrame:
     """Project a title table onto ``row_seq, imdb_id, title, title_type,
-    year, genres, companies`` (all text except ``row_seq``)."""
+    year, genres, companies`` (all text except ``row_seq``) and the ``further``
+    columns as they are."""
     cols = pick_columns(df, TITLE_COLUMNS, TITLE_REQUIRED, "title")
-    return df.select(_order_column(df, order_by), *cols.values())
+    return df.select(_order_column(df, order_by), *cols.values(), *further)
 
 
-def scan_catalog(df: DataFrame, order_by: str | None = None) -> DataFrame:
+def scan_catalog(df: DataFrame, order_by: str | None = None, *further: str) -> DataFrame:
     """Project a catalog table onto ``row_seq, imdb_id, program_id,
-    import_id, primary_genre, logline`` (all text except ``row_seq``)."""
+    import_id, primary_genre, logline`` (all text except ``row_seq``) and the
+    ``further`` columns as they are."""
     cols = pick_columns(df, CATALOG_COLUMNS, CATALOG_REQUIRED, "catalog")
-    return df.select(_order_column(df, order_by), *cols.values())
+    return df.select(_order_column(df, order_by), *cols.values(), *further)
 
 
 def scan_program_links(df: DataFrame, order_by: str | None = None) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmeta.operators import enrich as ops
 from reelmeta.operators import payloads, trackers
 from reelmeta.operators.fuzzy_match import match_titles
+from reelmeta.operators.redundant import redundant_sheets as find_redundant_sheets
 from reelmeta.plans import sources
 from reelmeta.plans import sql_text
 from reelmeta.plans.lookup_tables import canonical, merged
+from reelmeta.session import work_dir
 
 
 # The title fields sheet enrichment reads.
@@ -111,6 +113,12 @@ def fresh_returning_by_sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.fresh_returning_by_sheet(sheet, merged(spark, base_dir, ops.looked_up_ids(sheet)))
 
 
+def redundant_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sheets whose titles nearly all stand in one other sheet."""
+    work_dir(spark)
+    return find_redundant_sheets(sources.sheets(spark, base_dir))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 _T = sql_text
 _KEYED = f"""WITH {_T.canonical_titles_cte()},
@@ -253,3 +261,12 @@ ids AS (SELECT k, count(DISTINCT sheet_id) AS sheets FROM keyed WHERE k IS NOT N
 SELECT ids.k AS imdb_id, {", ".join(f"max(value) FILTER (WHERE field = '{c}') AS {c}" for c in _TRACKED)}, any_value(sheets) AS sheets,
   coalesce(list(field ORDER BY field) FILTER (WHERE choices > 1), []) AS conflicts
 FROM ids LEFT JOIN ranked ON ranked.k = ids.k AND place = 1 GROUP BY ids.k"""
+
+REDUNDANT_SHEETS_SQL = f"""WITH ids AS (
+  SELECT DISTINCT sheet_id, {_T.sheet_key('imdb_id')} AS imdb_id FROM sheet_rows WHERE {_T.sheet_key('imdb_id')} IS NOT NULL),
+sizes AS (SELECT sheet_id, count(*) AS titles FROM ids GROUP BY 1),
+pairs AS (SELECT a.sheet_id, b.sheet_id AS covered_by, count(*) AS shared FROM ids a JOIN ids b USING (imdb_id)
+  WHERE a.sheet_id <> b.sheet_id GROUP BY 1, 2)
+SELECT p.sheet_id, p.covered_by, s.titles, p.shared FROM pairs p JOIN sizes s ON s.sheet_id = p.sheet_id
+JOIN sizes o ON o.sheet_id = p.covered_by WHERE 100 * p.shared >= 90 * s.titles
+QUALIFY row_number() OVER (PARTITION BY p.sheet_id ORDER BY p.shared DESC, o.titles, p.covered_by) = 1"""

@@ -99,3 +99,13 @@ def test_cleaning_and_search_without_load_sequence(spark, tables):
     terms = spark.createDataFrame([(1, "the", None, 10)], "query_id long, term string, year int, result_limit int")
     with_sequence = search_titles(titles, terms).collect()
     assert search_titles(bare, terms).collect() == with_sequence
+
+
+def test_year_and_number_jobs_without_load_sequence(spark, tables):
+    from reelmeta.operators import catalog, titles
+    t = spark.read.parquet(os.path.join(tables["small"], "title_essentials.parquet")).drop("row_seq")
+    c = spark.read.parquet(os.path.join(tables["small"], "content_info.parquet")).drop("row_seq")
+    assert titles.titles_by_year(t, None).count() == t.count()
+    assert catalog.catalog_program_ids_cleaned(c).count() == c.count()
+    assert titles.unparsable_title_fields(t).count() > 0
+    assert titles.duplicate_title_versions(t).count() > 0

@@ -38,6 +38,9 @@ def reference_sql() -> dict[str, str]:
         "sheet_titles_missing_metadata": sheets.SHEET_TITLES_MISSING_METADATA_SQL,
         "invalid_sheet_ids_quarantine": sheets.INVALID_SHEET_IDS_QUARANTINE_SQL,
         "fresh_returning_by_sheet": sheets.FRESH_RETURNING_BY_SHEET_SQL,
+        "wrongly_fresh_titles": sheets.WRONGLY_FRESH_TITLES_SQL,
+        "metadata_gaps_by_demand": lookups.METADATA_GAPS_BY_DEMAND_SQL,
+        "title_demand_bursts": lookups.TITLE_DEMAND_BURSTS_SQL,
         "redundant_sheets": sheets.REDUNDANT_SHEETS_SQL,
         "normalized_lookup_ids": lookups.NORMALIZED_LOOKUP_IDS_SQL,
         "title_profiles_from_requests": lookups.TITLE_PROFILES_FROM_REQUESTS_SQL,

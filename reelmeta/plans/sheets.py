@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmeta.operators import enrich as ops
 from reelmeta.operators import payloads, trackers
 from reelmeta.operators.fuzzy_match import match_titles
+from reelmeta.operators.gaps import wrongly_fresh_titles as find_wrongly_fresh_titles
 from reelmeta.operators.redundant import redundant_sheets as find_redundant_sheets
 from reelmeta.plans import sources
 from reelmeta.plans import sql_text
+from reelmeta.plans.catalog import CATALOG_STATUS_SQL
 from reelmeta.plans.lookup_tables import canonical, merged
 from reelmeta.session import work_dir
 
@@ -234,6 +236,11 @@ def studio_name_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
                                        sources.titles(spark, base_dir))
 
 
+def wrongly_fresh_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Titles reported as Fresh although the catalog has a program number for them."""
+    return find_wrongly_fresh_titles(sources.catalog(spark, base_dir), sources.sheets(spark, base_dir))
+
+
 def sheet_row_title_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     """The best fuzzy title match for sheet rows without a usable ID."""
     return match_titles(sources.sheets(spark, base_dir), canonical(spark, base_dir, ("title", "release_year", "company")),
@@ -270,3 +277,12 @@ pairs AS (SELECT a.sheet_id, b.sheet_id AS covered_by, count(*) AS shared FROM i
 SELECT p.sheet_id, p.covered_by, s.titles, p.shared FROM pairs p JOIN sizes s ON s.sheet_id = p.sheet_id
 JOIN sizes o ON o.sheet_id = p.covered_by WHERE 100 * p.shared >= 90 * s.titles
 QUALIFY row_number() OVER (PARTITION BY p.sheet_id ORDER BY p.shared DESC, o.titles, p.covered_by) = 1"""
+
+WRONGLY_FRESH_TITLES_SQL = f"""WITH enriched AS ({ENRICH_SHEETS_SQL}), status AS ({CATALOG_STATUS_SQL}),
+named AS (SELECT lower({_T.strip('typed')}) AS imdb_id, number FROM (
+  SELECT unnest([program_imdb_id, imdb_id]) AS typed, {_T.parse_int('program_id', 'BIGINT')} AS number FROM content_info) r)
+SELECT imdb_id, list_sort(list(DISTINCT number)) AS program_ids,
+  (SELECT count(DISTINCT sheet_id) FROM enriched e
+   WHERE {_T.strip('e.imdb_id')} = named.imdb_id AND e.fresh_vs_returning = 'Fresh') AS sheets
+FROM named WHERE regexp_full_match(imdb_id, 'tt[0-9]+') AND number <> 0
+  AND imdb_id NOT IN (SELECT imdb_id FROM status WHERE status = 'Returning') GROUP BY imdb_id"""

@@ -10,7 +10,7 @@ reliable patterns are found too, wherever they stand.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmeta.session import work_dir
@@ -24,31 +24,26 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 #: A word that may be an identifier: it holds an @ or at least four digits.
 IDENTIFIER = r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D@0-9]*+(?:@|[0-9](?:[^\x20\x09-\x0D0-9]*+[0-9]){3}))[^\x20\x09-\x0D]++"
-CONTEXT = r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]+[^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$"
+#: The last two words of the text before a match.
+CONTEXT = r"(?s)^(?:.*[\x20\x09-\x0D])?([^\x20\x09-\x0D]++[\x20\x09-\x0D]++[^\x20\x09-\x0D]++)[\x20\x09-\x0D]*+$"
+#: Stands for the kind of words that may be identifiers.
+WORD = -1
 
 ROUNDS = 3
 LEAST_SEEDS = 3
 LEAST_SCORE = 0.8
 
 
-def _matches(text: Column, pattern: str, possible: Column) -> Column:
-    """``(start, stop, value, context)`` of each match, in code points;
-    ``context`` is the two words before it. ``possible`` is a cheap test that
-    a text can hold a match at all."""
-    empty = F.array().cast("array<struct<before:string,value:string>>")
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    # The text between matches tells where they stand.
-    pairs = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(values)), values,
-                       lambda before, value: F.struct(before.alias("before"), value.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,stop:int,value:string,context:string>>").alias("found"))
-
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["before"])
-        end = begin + F.length(pair["value"])
-        context = F.lower(F.regexp_extract(F.right(pair["before"], F.lit(200)), CONTEXT, 1))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(
-            begin.alias("start"), end.alias("stop"), pair["value"].alias("value"), context.alias("context")))).alias("found"))
-    return F.aggregate(F.when(possible, pairs).otherwise(empty), start, step, lambda state: state["found"])
+def _matches(text: Column, kind: int, pattern: str, possible: Column) -> Column:
+    """The matches of one kind in order: ``rank`` (the kind), ``skipped`` and
+    ``size`` (code points since the match before, and of this one), ``value`` and
+    ``context``. ``possible`` is a cheap test that a text can hold a match at all."""
+    # The text between matches tells where they stand; the last part has no match.
+    parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda before, value: F.struct(
+        F.lit(kind).alias("rank"), F.length(before).alias("skipped"), F.length(value).alias("size"), value.alias("value"),
+        F.when(value.isNotNull(), F.lower(F.regexp_extract(before, CONTEXT, 1))).alias("context")))
+    return F.when(possible, F.filter(parts, lambda m: m["value"].isNotNull())).otherwise(F.array().cast(
+        "array<struct<rank:int,skipped:int,size:int,value:string,context:string>>"))
 
 
 def _luhn(digits: Column) -> Column:
@@ -59,21 +54,41 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
 
 
-def _seeds(text: Column) -> dict[str, Column]:
-    digits = lambda m: F.regexp_replace(m["value"], "[^0-9]", "")
-    numeric = text.rlike("[0-9]")
-    return {
-        "email": _matches(text, EMAIL, text.contains("@")),
-        "ip": F.filter(_matches(text, IP, text.rlike(r"[0-9]\.[0-9]")), lambda m: F.forall(
-            F.split(m["value"], r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))),
-        "card": F.filter(_matches(text, CARD, numeric), lambda m: F.length(digits(m)).between(12, 19) & _luhn(digits(m))),
-        "phone": F.filter(_matches(text, PHONE, text.contains("+")), lambda m: F.length(digits(m)).between(9, 15)),
-    }
+def _all_matches(text: Column) -> Column:
+    email, ip, card, phone = range(len(KINDS))
+    return F.concat(_matches(text, email, EMAIL, text.contains("@")), _matches(text, ip, IP, text.rlike(r"[0-9]\.[0-9]")),
+                    _matches(text, card, CARD, text.rlike("[0-9]")), _matches(text, phone, PHONE, text.contains("+")),
+                    _matches(text, WORD, IDENTIFIER, text.rlike("[0-9@]")))
+
+
+def _valid(rank: Column, value: Column) -> Column:
+    """Whether a match of a fixed pattern is what it looks like."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    kind = dict(zip(KINDS, range(len(KINDS))))
+    return (F.when(rank == kind["ip"], F.forall(F.split(value, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False))))
+            .when(rank == kind["card"], F.when(F.length(digits).between(12, 19), _luhn(digits)).otherwise(False))
+            .when(rank == kind["phone"], F.length(digits).between(9, 15)).otherwise(rank == kind["email"]))
+
 
+def _placed_spans(source: DataFrame) -> DataFrame:
+    """``row, doc_id`` and the arrays ``base`` (valid matches of the fixed patterns)
+    and ``others`` (words that may be identifiers and touch none of these).
 
-def _spans(found: Column, kind: str) -> Column:
-    return F.transform(found, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
-                                                 m["stop"].alias("stop"), m["value"].alias("value"), m["context"].alias("context")))
+    Running sums over the matches of a text give their places, so the time grows in
+    proportion to their number, also in a log file with 100,000 addresses."""
+    matches = (source.select("row", "doc_id", F.posexplode_outer(_all_matches(F.col("text"))).alias("place", "m"))
+               .select("row", "doc_id", "place", "m.*").withColumn("base", _valid(F.col("rank"), F.col("value"))).repartition("row"))
+    in_order = Window.partitionBy("row", "rank").orderBy("place")
+    stop = F.sum(F.col("skipped") + F.col("size")).over(in_order).cast("int")
+    placed = matches.withColumn("stop", stop).withColumn("start", F.col("stop") - F.col("size")).where("base IS NULL OR base OR rank < 0")
+    text = Window.partitionBy("row")
+    reached = F.max(F.when(F.col("base"), F.col("stop"))).over(text.orderBy("start").rangeBetween(Window.unboundedPreceding, 0))
+    ahead = F.min(F.when(F.col("base"), F.col("start"))).over(text.orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, 0))
+    free = (F.coalesce(reached, F.lit(0)) <= F.col("start")) & (F.coalesce(ahead, F.col("stop")) >= F.col("stop"))
+    span = F.struct("start", "rank", "stop", "value", "context")
+    return (placed.withColumn("free", (F.col("rank") == WORD) & free).groupBy("row", "doc_id")
+            .agg(F.array_sort(F.collect_list(F.when(F.col("base"), span))).alias("base"),
+                 F.collect_list(F.when(F.col("free"), span)).alias("others")))
 
 
 def reliable_identifiers(found: DataFrame, rounds: int = ROUNDS, least_seeds: int = LEAST_SEEDS,
@@ -117,14 +132,8 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     ``scoring`` has the options of ``reliable_identifiers``."""
     work_dir(documents.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    source = documents.select(F.col(id_col).alias("doc_id"), text.alias("text"))
-    seeds = _seeds(F.col("text"))
-    words = _matches(F.col("text"), IDENTIFIER, F.col("text").rlike("[0-9@]"))
-    found = (source.select("doc_id", F.array_sort(F.concat(*[_spans(m, kind) for kind, m in seeds.items()])).alias("base"),
-                           words.alias("words"))
-             .select("doc_id", "base", F.filter("words", lambda w: ~F.exists(
-                 "base", lambda s: (s["start"] < w["stop"]) & (w["start"] < s["stop"]))).alias("others"))
-             .withColumn("row", F.monotonically_increasing_id())).checkpoint()
+    source = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), text.alias("text"))
+    found = _placed_spans(source).checkpoint()
     reliable = reliable_identifiers(found, **scoring)
     added = (found.where(F.size("others") > 0).select("row", F.explode("others").alias("m"))
              .join(reliable, F.col("m.value") == F.col("value"))

@@ -80,7 +80,7 @@ def _placed_spans(source: DataFrame) -> DataFrame:
                .select("row", "doc_id", "place", "m.*").withColumn("base", _valid(F.col("rank"), F.col("value"))).repartition("row"))
     in_order = Window.partitionBy("row", "rank").orderBy("place")
     stop = F.sum(F.col("skipped") + F.col("size")).over(in_order).cast("int")
-    placed = matches.withColumn("stop", stop).withColumn("start", F.col("stop") - F.col("size")).where("base IS NULL OR base OR rank < 0")
+    placed = matches.withColumn("stop", stop).withColumn("start", F.col("stop") - F.col("size"))
     text = Window.partitionBy("row")
     reached = F.max(F.when(F.col("base"), F.col("stop"))).over(text.orderBy("start").rangeBetween(Window.unboundedPreceding, 0))
     ahead = F.min(F.when(F.col("base"), F.col("start"))).over(text.orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, 0))

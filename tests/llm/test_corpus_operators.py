@@ -253,10 +253,11 @@ def test_personal_data_of_a_long_log(spark):
     # Log lines made up for the test.
     log = "\n".join(f"{i} from user{i}@mail.example.com at 10.0.{i % 300}.7" for i in range(20_000))
     long_word = "w" * 5_000
-    rows = [(1, log), *((k, f"{long_word} number +1 555 555 01{k:02d}") for k in range(2, 8)), (8, f"{long_word} number 0155-5550-x9")]
+    rows = [(1, log), *((k, f"{long_word} number +1 555 555 01{k:02d}") for k in range(2, 8)), (8, f"{long_word} number 0155-5550-x9"), (9, "only 12 here")]
     got = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [(personal_data.KINDS[s["rank"]], s["start"], s["stop"]) for s in got[1].base] == _plain_spans(log)
     assert [s["value"] for s in got[8].added] == ["0155-5550-x9"]
+    assert len(got) == len(rows) and got[9].base == []
 
 
 def test_preferences(spark):

@@ -26,8 +26,9 @@ from reelmeta.operators.joins import lookup_join
 
 YEAR_WEIGHT = 0.2
 STUDIO_WEIGHT = 0.2
-#: Names that share half of their 3-grams miss every band with a chance of 2%.
-BANDS, ROWS = 30, 3
+#: Names with a similarity of 0.4, the least that matches, miss every band with a
+#: chance of 1.4%.
+BANDS, ROWS = 65, 3
 
 
 def normalized_title(c: Column) -> Column:

@@ -1,24 +1,19 @@
 """Keeping one-row-per-title tables current as new source rows load.
 
-The stored table keeps, next to each value, the load sequence it came from.
+The stored rows keep, next to each value, the load sequence it came from.
 Merging is then "greatest sequence wins", which is associative, commutative
 and idempotent: folding batches in any grouping gives the full rebuild, and
 applying a batch twice changes nothing.
 
-Storage is copy-on-write at bucket granularity on plain Parquet. Rows are
-hash-partitioned into ``buckets`` by key. Applying batch ``n`` rewrites only
-the buckets its keys touch (old bucket rows plus the batch, merged by key)
-into ``v=<n>/bucket=<b>``, then commits a manifest naming, for every
-bucket, the version holding it; a manifest counts once its ``_SUCCESS``
-marker is written. Readers follow the latest committed manifest, so a stop between the data write and the commit leaves the table
-as it was, and re-running the batch redoes the same work. Untouched buckets
-are never copied, so a batch costs the size of what it touches, not of the
-table.
+Each batch is merged by itself and written as one partition of a plain Parquet
+table, so it costs its own size, not the table's. Readers merge the partitions
+with the same aggregate. A stop while a batch is written leaves at most a part of
+its partition, which applying the batch again replaces.
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,79 +23,40 @@ from reelmeta.functions.parse import parse_program_id, parse_year
 from reelmeta.functions.text import is_nonempty
 from reelmeta.sources.tables import scan_catalog, scan_titles
 
-BUCKET = "bucket"
-
-
-class BucketedUpsertTable:
-    """A key-unique table under ``path``, merged batch by batch.
-
-    ``merge`` folds rows of the stored form (possibly several per key) into
-    one row per key; it must be idempotent and order-free.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, merge, buckets: int = 64):
-        self.spark, self.path, self.key, self.merge, self.buckets = spark, path, key, merge, buckets
-
-    def _manifest_path(self, version: int) -> str:
-        return os.path.join(self.path, "manifests", f"v={version}")
-
-    def committed_versions(self) -> list[int]:
-        """Versions whose manifest write completed (its ``_SUCCESS`` marker
-        exists), found by listing folder names, not by reading manifests."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, "manifests"))
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        versions = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name[2:]))
-        return sorted(versions)
-
-    def latest_version(self) -> int | None:
-        versions = self.committed_versions()
-        return versions[-1] if versions else None
-
-    def _bucket_versions(self, version: int) -> dict[int, int]:
-        m = self.spark.read.json(self._manifest_path(version))
-        return {int(r["bucket"]): int(r["version"]) for r in m.collect()}
-
-    def _paths(self, bucket_versions: dict[int, int]) -> list[str]:
-        return [os.path.join(self.path, f"v={v}", f"{BUCKET}={b}") for b, v in sorted(bucket_versions.items())]
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The table as of a committed version (default: the latest)."""
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        paths = self._paths(self._bucket_versions(version))
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def apply(self, rows: DataFrame, version: int) -> None:
-        """Merge ``rows`` (stored form) in as ``version`` and commit it.
-
-        Versions must be applied in increasing order; re-applying the latest
-        committed version, or an older one, is a no-op.
-        """
-        latest = self.latest_version()
-        if latest is not None and version <= latest:
-            return
-        current = self._bucket_versions(latest) if latest is not None else {}
-        delta = rows.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)))
-        touched = sorted(r[0] for r in delta.select(BUCKET).distinct().collect())
-        old_paths = self._paths({b: current[b] for b in touched if b in current})
-        union = delta.drop(BUCKET)
-        if old_paths:
-            union = union.unionByName(self.spark.read.parquet(*old_paths), allowMissingColumns=False)
-        merged = self.merge(union).withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)))
-        target = os.path.join(self.path, f"v={version}")
-        (merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target))
-        manifest = {**current, **{b: version for b in touched}}
-        entries = [(b, v) for b, v in sorted(manifest.items())]
-        (self.spark.createDataFrame(entries, "bucket int, version int")
-         .coalesce(1).write.mode("overwrite").json(self._manifest_path(version)))
+#: The partition that holds the merged rows of a compacted table's earlier batches.
+COMPACTED = -1
+
+
+class BatchedTable:
+    """A table under ``folder``, a path that all executors share.
+
+    ``merge`` folds stored rows (possibly several for each title) into one row for
+    each title; it must be idempotent and free of order."""
+
+    def __init__(self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame]):
+        self._spark, self._folder, self._merge = spark, folder.rstrip("/"), merge
+
+    def _write(self, rows: DataFrame, batch: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self._folder}/batch={batch}")
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        """Store the rows of ``batch`` (0 or more), in place of what an earlier run
+        of the same batch left."""
+        if batch < 0:
+            raise ValueError(f"batches are numbered from 0, not {batch}")
+        self._write(self._merge(rows), batch)
+
+    def read(self) -> DataFrame:
+        """One row for each title, over all batches."""
+        return self._merge(self._spark.read.parquet(self._folder).drop("batch"))
+
+    def compact(self, folder: str) -> BatchedTable:
+        """The same table with all batches merged into one partition, written to
+        a new ``folder``, so that readers of this one are not disturbed. Later
+        batches, and earlier ones that run again, go to the table returned."""
+        compacted = BatchedTable(self._spark, folder, self._merge)
+        compacted._write(self.read(), COMPACTED)
+        return compacted
 
 
 def _field_seq(value: Column, usable: Column, name: str) -> list[Column]:
@@ -157,9 +113,9 @@ def titles_view(stored: DataFrame) -> DataFrame:
     return stored.select("imdb_id", *TITLE_FIELDS)
 
 
-def catalog_upsert_table(spark: SparkSession, path: str, buckets: int = 64) -> BucketedUpsertTable:
-    return BucketedUpsertTable(spark, path, "imdb_id", merge_catalog_stored, buckets)
+def catalog_upsert_table(spark: SparkSession, folder: str) -> BatchedTable:
+    return BatchedTable(spark, folder, merge_catalog_stored)
 
 
-def title_index_table(spark: SparkSession, path: str, buckets: int = 64) -> BucketedUpsertTable:
-    return BucketedUpsertTable(spark, path, "imdb_id", merge_titles_stored, buckets)
+def title_index_table(spark: SparkSession, folder: str) -> BatchedTable:
+    return BatchedTable(spark, folder, merge_titles_stored)

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from reelmeta.functions.text import normalize_lookup_id
 from reelmeta.operators.bursts import bursts_of_hours, hour_of, title_hours
-from reelmeta.streaming.serving import LOOKUP_SCHEMA, _struct
-
+from reelmeta.streaming.serving import LOOKUP_SCHEMA, landed_requests
 
 _FILED = "request_id bigint, imdb_id string, requested_at timestamp, day bigint, epoch bigint"
 _HOURS = "imdb_id string, hour bigint, first timestamp, last timestamp, requests bigint, day bigint"
@@ -61,12 +60,9 @@ def demand_bursts_stream(spark: SparkSession, landing_dir: str, work: str, files
     of bursts: ``imdb_id, burst_start, burst_end, requests``. With ``every``, start a
     continuous service at that trigger interval and return the running query; its
     table is ``work/bursts``. Lookups without a time are left out."""
-    reader = spark.readStream.schema(_struct(LOOKUP_SCHEMA))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     order = F.struct("received_at", "imdb_id", "requested_at")
     day = F.floor(hour_of(F.col("requested_at")) / 24).cast("long")
-    requests = (reader.parquet(landing_dir).groupBy("request_id")
+    requests = (landed_requests(spark, landing_dir, LOOKUP_SCHEMA, files_per_batch).groupBy("request_id")
                 .agg(F.min(order).alias("best"), F.collect_set(day).alias("days")))
     writer = (requests.writeStream.outputMode("update").foreachBatch(_update(work))
               .option("checkpointLocation", os.path.join(work, "checkpoint")))

@@ -1,6 +1,6 @@
 """Hourly title-lookup volume, kept current as requests (late ones too) arrive.
 
-Each micro-batch of deduplicated requests (see ``serving.request_stream``)
+Each micro-batch of new requests (see ``serving.for_new_requests``)
 
 1. is reduced to per-(hour, title) request counts, written as *pieces*
    partitioned by UTC day and batch (``day_key``, ``epoch``) with dynamic
@@ -27,7 +27,14 @@ from reelmeta.functions.patterns import utc_hour_start
 from reelmeta.functions.text import WHITESPACE, normalize_lookup_id
 from reelmeta.operators.joins import lookup_join
 from reelmeta.plans.catalog import PROGRAM_TITLE_RESOLUTION_SQL
-from reelmeta.streaming.serving import LOOKUP_SCHEMA, PROGRAM_SCHEMA, _struct, materialize, request_stream
+from reelmeta.streaming.serving import (
+    LOOKUP_SCHEMA,
+    PROGRAM_SCHEMA,
+    for_new_requests,
+    landed_requests,
+    materialize,
+    run_stream,
+)
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -46,7 +53,9 @@ _PROGRAM_TOTALS = {"requests": "count(DISTINCT request_id)", "distinct_programs"
                    "unresolved": "count(DISTINCT if(unresolved, request_id, NULL))"}
 
 
-def _update_hours(pieces_dir: str, out_dir: str, pieces: Callable[[DataFrame], DataFrame], totals: dict[str, str]):
+def _update_hours(work: str, pieces: Callable[[DataFrame], DataFrame], totals: dict[str, str]):
+    pieces_dir, out_dir = os.path.join(work, "pieces"), os.path.join(work, "hours")
+
     def update(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         hour = _hour_key(F.col("requested_at"))
@@ -69,9 +78,9 @@ def hourly_volume_stream(spark: SparkSession, landing_dir: str, work: str,
     the output table: ``window_start, requests, distinct_ids``. With
     ``every``, start it as a continuous service at that trigger interval and
     return the running query instead (read the table with ``read_hours``)."""
-    stream = request_stream(spark, landing_dir, _struct(LOOKUP_SCHEMA), "request_id",
-                            "received_at", files_per_batch=files_per_batch)
-    return _keep_hours(stream, work, _title_pieces, _TITLE_TOTALS, every)
+    update = for_new_requests(os.path.join(work, "seen"), "request_id", "received_at",
+                              _update_hours(work, _title_pieces, _TITLE_TOTALS))
+    return _keep_hours(landed_requests(spark, landing_dir, LOOKUP_SCHEMA, files_per_batch), update, work, every)
 
 
 def program_volume_stream(spark: SparkSession, landing_dir: str, resolution: DataFrame, work: str,
@@ -83,27 +92,18 @@ def program_volume_stream(spark: SparkSession, landing_dir: str, resolution: Dat
     state is kept beyond the pieces. Requests without a time are left out."""
     known = materialize(resolution.where(F.col("imdb_id").isNotNull()).select("program_id", F.lit(True).alias("known")),
                         os.path.join(work, "resolution"))
-    reader = spark.readStream.schema(_struct(PROGRAM_SCHEMA))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
     def pieces(batch: DataFrame) -> DataFrame:
         asked = batch.select("day_key", "hour_key", "request_id", "program_id").distinct()
         return (lookup_join(asked, known, "program_id", spread=["request_id"])
                 .withColumn("unresolved", F.col("known").isNull()).drop("known"))
-    return _keep_hours(reader.parquet(landing_dir).where(F.col("requested_at").isNotNull()), work, pieces,
-                       _PROGRAM_TOTALS, every)
-
-
-def _keep_hours(stream: DataFrame, work: str, pieces: Callable[[DataFrame], DataFrame], totals: dict[str, str],
-                every: str | None):
-    out = os.path.join(work, "hours")
-    writer = (stream.writeStream.foreachBatch(_update_hours(os.path.join(work, "pieces"), out, pieces, totals))
-              .option("checkpointLocation", os.path.join(work, "checkpoint")))
-    if every:
-        return writer.trigger(processingTime=every).start()
-    writer.trigger(availableNow=True).start().awaitTermination()
-    return read_hours(stream.sparkSession, out)
+    requests = landed_requests(spark, landing_dir, PROGRAM_SCHEMA, files_per_batch).where(F.col("requested_at").isNotNull())
+    return _keep_hours(requests, _update_hours(work, pieces, _PROGRAM_TOTALS), work, every)
+
+
+def _keep_hours(requests: DataFrame, update: Callable[[DataFrame, int], None], work: str, every: str | None):
+    running = run_stream(requests, update, os.path.join(work, "checkpoint"), every)
+    return running or read_hours(requests.sparkSession, os.path.join(work, "hours"))
 
 
 def read_hours(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -132,3 +132,25 @@ def test_program_volume_counts_once_across_restart(spark, tables):
             got = volume.program_volume_stream(spark, landing, catalog_jobs.program_title_resolution(spark, d), work, 1)
         _, _, only_spark, only_sql = compare.diff(got, compare.duckdb_over(d), volume.PROGRAM_VOLUME_SQL)
         assert (only_spark, only_sql) == ([], [])
+
+
+def test_only_new_requests_are_handled_without_python(spark):
+    folder, handled, plans = tempfile.mkdtemp(prefix="reelmeta-seen-"), {}, []
+
+    def handle(requests, epoch):
+        plans.append(requests._jdf.queryExecution().toString())
+        handled[epoch] = sorted(spark_rows(requests.select("request_id", "imdb_id")), key=repr)
+
+    update = serving.for_new_requests(os.path.join(folder, "seen"), "request_id", "received_at", handle)
+
+    def deliver(epoch, *rows):
+        update(spark.createDataFrame(rows, "request_id long, imdb_id string, received_at long"), epoch)
+
+    deliver(0, (1, "tt1", 5), (1, "tt9", 3), (None, "tt2", 1))
+    deliver(1, (1, "tt1", 1), (2, "tt3", 2), (2, "tt3", 2), (None, "tt2", 1), (3, None, None))
+    assert handled == {0: [(1, "tt9"), (None, "tt2")], 1: [(2, "tt3"), (3, None)]}
+    before = dict(handled)
+    deliver(1, (1, "tt1", 1), (2, "tt3", 2), (2, "tt3", 2), (None, "tt2", 1), (3, None, None))  # runs again
+    deliver(2, (3, "tt3", 1), (1, None, 0))
+    assert handled == {**before, 2: []}
+    assert not any("Python" in plan or "Pandas" in plan for plan in plans)

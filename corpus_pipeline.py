@@ -2,8 +2,12 @@
 
 Every stage takes ``(spark, documents, tables)``, where ``tables`` is the
 folder of the source tables, and works on all rows that the stage before it
-kept. Results are written between stages, so a lost executor or a new start
-repeats one stage at most.
+kept. Results are written between stages, so a lost executor repeats tasks of one
+stage only. A new start begins with the first stage.
+
+Null and empty texts pass the filtering stages, repeated rows are treated alike, and
+columns beyond ``doc_id``, ``text`` and ``source`` come along, whatever their names.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,11 +29,13 @@ def keep_good_documents(spark: SparkSession, documents: DataFrame, tables: str)
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
     """Delete long line runs that earlier documents hold, and the documents of
-    which nothing is left."""
-    cleaned = line_runs.drop_repeated_runs(documents, removed_col="_removed")
-    left = (F.col("_removed") == 0) | F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    return (cleaned.where(left).withColumn("n_chars", F.when(F.col("_removed") > 0, F.length("text")).otherwise(F.col("n_chars")))
-            .select(*documents.columns))
+    which nothing is left. A column ``n_chars`` follows the shorter texts."""
+    removed = "_removed" + "_" * max(map(len, documents.columns))  # longer than any other name
+    cleaned = line_runs.drop_repeated_runs(documents, removed_col=removed)
+    left = (F.col(removed) == 0) | F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    shorter = F.when(F.col(removed) > 0, F.length("text"))
+    return cleaned.where(left).select(*[F.coalesce(shorter, c).alias(c) if c == "n_chars" else F.col(f"`{c}`")
+                                        for c in documents.columns])
 
 
 def keep_one_of_similar(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:

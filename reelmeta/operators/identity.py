@@ -9,7 +9,8 @@ components are found with DataFrame joins, not on the driver:
   neighbours (an aggregate that combines on the map side, so a hub node
   with very many links costs one partial row per task), then jumps to its
   label's label (pointer jumping), which shortens long chains
-  geometrically;
+  geometrically. Both look labels up with ``lookup_join``, which splits the
+  links of a hub and the nodes of a giant component over many tasks;
 * rounds stop when no label changes. Each round's labels are checkpointed
   to the session's reliable checkpoint folder, so lineage stays short and a
   lost executor only costs the current round.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reelmeta.functions.parse import parse_program_id
 from reelmeta.functions.text import strip_ws
+from reelmeta.operators.joins import key_counts, lookup_join
 from reelmeta.session import work_dir
 from reelmeta.sources.tables import scan_program_links
 
@@ -56,15 +58,16 @@ def connected_components(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
     the smallest node of the component."""
     work_dir(rows.sparkSession)
     edges = _edges(rows).checkpoint()
+    links = key_counts(edges, "dst").checkpoint()
     labels = (rows.select(F.explode("nodes").alias("node")).distinct()
               .withColumn("label", F.col("node")).checkpoint())
     for _ in range(max_rounds):
-        offered = (edges.join(labels, edges.dst == labels.node)
-                   .groupBy(edges.src.alias("node")).agg(F.min("label").alias("offer")))
+        offered = (lookup_join(edges, labels.withColumnRenamed("node", "dst"), "dst", spread=["src"], counts=links)
+                   .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("offer")))
         stepped = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
+                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))).checkpoint()
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("up"))
-        jumped = (stepped.join(parent, "label", "left")
+        jumped = (lookup_join(stepped, parent, "label", spread=["node"])
                   .select("node", F.least("label", F.coalesce("up", "label")).alias("label"))).checkpoint()
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
@@ -82,4 +85,4 @@ def title_identity_clusters(catalog: DataFrame) -> DataFrame:
         F.substr("node", F.lit(len(TITLE_NODE) + 1)).alias("imdb_id"), "label")
     clusters = titles.groupBy("label").agg(F.min("imdb_id").alias("cluster_id"),
                                            F.count(F.lit(1)).alias("cluster_size"))
-    return titles.join(clusters, "label").select("imdb_id", "cluster_id", "cluster_size")
+    return lookup_join(titles, clusters, "label", spread=["imdb_id"]).select("imdb_id", "cluster_id", "cluster_size")

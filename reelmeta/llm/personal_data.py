@@ -150,9 +150,11 @@ def span_list(spans: Column) -> Column:
 
 
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
-    """How much personal data every document holds, and where."""
+    """How many spans of each kind the fixed patterns find in every document, and
+    where these and the ones found by context stand."""
     found = find_personal_data(spark.read.parquet(f"{tables}/documents.parquet"))
     every = F.array_sort(F.concat("base", "added"))
-    counts = [F.size(F.filter(every, lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    ranks = F.transform("base", lambda s: s["rank"])
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
                         span_list(every).alias("spans"))

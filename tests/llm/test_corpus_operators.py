@@ -1,6 +1,7 @@
 """The corpus operators against plain statements of what they compute. All
 texts here are made up for the tests, broken ones on purpose."""
 
+import hashlib
 import os
 import random
 import re
@@ -260,6 +261,21 @@ def test_personal_data_of_a_long_log(spark):
     assert len(got) == len(rows) and got[9].base == []
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Addresses and numbers made up for the test.
+    seeds = [f"please ring number +1 (555) 555-01{k:02d} today" for k in range(20)]
+    texts = [*seeds, "please ring number 0155-5550-x9 today", "from 10.0.0.1", "a@b.de c@d.org", "4111 1111 1111 1111 for e@f.de",
+             "1.2.3.4 +49 30 1234567 5.6.7.8", "nothing", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for row in personal_data.personal_data_spans(spark, str(tmp_path)).collect():
+        spans = _plain_spans(texts[row.doc_id] or "")
+        kinds = Counter(kind for kind, _, _ in spans)
+        assert [row[f"n_{kind}"] for kind in personal_data.KINDS] == [kinds[kind] for kind in personal_data.KINDS]
+        assert row.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest()
+        if row.doc_id == len(seeds):
+            assert row.spans == "phone:19:31"
+
+
 def test_preferences(spark):
     schema = "conv_id long, turn long, role string, text string"
     start = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello"), (1, 2, "user", "Why?")]

@@ -2,14 +2,17 @@
 
 Vectors are dealt into shards. One task builds the navigable graph of each shard
 and widens its searches until audits find their neighbours. Then every shard is
-asked for the neighbours of all vectors, a part of them in each task: its own
-vectors begin at their place in the graph, those of other shards at the top.
-Counts and one leader for each vector leave the task, never all pairs.
+asked for the neighbours of its own vectors, which begin at their place in the
+graph, and of those of half of the other shards, which begin at the top; the other
+half is asked for its. The vectors stream past the graph, so a task holds one graph
+and a few hundred searches. Counts and one leader for each vector leave it, never
+all pairs.
 """
 
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,11 @@ from reelmeta.session import work_dir
 
 COSINE = 0.95
 SHARD = 60_000
+#: The least number of vectors that are worth a task, and about how many tasks search.
 QUERIES = 10_000
+TASKS = 64
+ASKED_AT_ONCE = 512
+PAIRS = 10_000
 BEAM = 32
 AUDITED = 200
 MOST_DRAWN = 5_000
@@ -37,8 +44,7 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _unit(column: pa.ChunkedArray) -> np.ndarray:
-    flat = column.combine_chunks()
+def _unit(flat: pa.Array) -> np.ndarray:
     rows = flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), -1)
     rows = rows / np.abs(rows).max(1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
@@ -86,16 +92,86 @@ def audited_floor(index: GraphIndex, least: float) -> float:
     return -1.5
 
 
-def _leaders(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For every node the smallest one that the pairs ``a``-``b`` connect it to."""
-    label = np.arange(len(nodes))
-    while True:
-        before = label.copy()
-        np.minimum.at(label, a, label[b])
-        np.minimum.at(label, b, label[a])
-        label = label[label]
-        if (label == before).all():
-            return nodes[label]
+class _Shard:
+    """A shard's graph while one task searches it, with what is known of its own
+    vectors: links to vectors of other shards, and which of them hang together."""
+
+    def __init__(self, built: bytes, cosine: float):
+        self._index, self._beam, self._floor, self._vectors, self.held, self._copies = pickle.loads(built)
+        self._cosine = cosine
+        self._by_node = np.argsort(self.held)
+        self.links = np.zeros(len(self.held), np.int64)
+        self.label = np.arange(len(self.held))
+
+    def _unite(self, a: np.ndarray, b: np.ndarray) -> None:
+        while (self.label[a] != self.label[b]).any():
+            x, y = self.label[a], self.label[b]
+            np.minimum.at(self.label, np.maximum(x, y), np.minimum(x, y))
+            while (self.label != self.label[self.label]).any():
+                self.label = self.label[self.label]
+
+    def ask(self, asked: np.ndarray, vectors: np.ndarray, copies: np.ndarray) -> pa.RecordBatch:
+        """``node, links, leader`` of the vectors that have links in this shard.
+        ``leader`` is one of them; all others are tied to it here."""
+        place = self._by_node[np.searchsorted(self.held, asked, sorter=self._by_node).clip(max=len(self.held) - 1)]
+        inside = self.held[place] == asked
+        own, other = np.flatnonzero(inside), np.flatnonzero(~inside)
+        own_a, own_b = self._index.around(place[own], self._cosine - SLACK, BEAM, self._floor)
+        other_a, other_b = self._index.within(vectors[other].astype(np.float32), self._cosine - SLACK, self._beam)
+        a, b = np.concatenate([own[own_a], other[other_a]]), np.concatenate([own_b, other_b])
+        # The graph compares in single precision; the bound holds in double.
+        exact = np.concatenate([np.einsum("ij,ij->i", vectors[a[i:i + PAIRS]], self._vectors[b[i:i + PAIRS]]) >= self._cosine
+                                for i in range(0, len(a), PAIRS)] or [np.zeros(0, bool)])
+        linked = exact & (asked[a] != self.held[b])
+        a, b = a[linked], b[linked]
+        links = np.bincount(a, weights=self._copies[b], minlength=len(asked)).astype(np.int64)
+        # Vectors of other shards are asked from one side only, so their links count here too.
+        across = ~inside[a]
+        self.links += np.bincount(b[across], weights=copies[a[across]], minlength=len(self.held)).astype(np.int64)
+        leader = np.full(len(asked), len(self.held))
+        np.minimum.at(leader, a, b)
+        self._unite(b, leader[a])
+        told = np.flatnonzero(links)
+        return _found(asked[told], links[told], self.held[leader[told]])
+
+    def finish(self) -> pa.RecordBatch:
+        """The same for the shard's own vectors, after all have been asked."""
+        told = np.flatnonzero((self.links > 0) | (self.label != np.arange(len(self.held))))
+        return _found(self.held[told], self.links[told], self.held[self.label[told]])
+
+
+def _found(node: np.ndarray, links: np.ndarray, leader: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (node, links, leader)], ["node", "links", "leader"])
+
+
+def _search(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
+    """Search shards, each of which comes before the vectors that ask it."""
+    shard, key = None, None
+    for batch in batches:
+        keys = np.stack([batch.column(c).to_numpy() for c in ("task", "width")], 1)
+        starts = np.flatnonzero(batch.column("index").is_valid().to_numpy(zero_copy_only=False))
+        for begin, end in zip([0, *starts], [*starts, len(batch)]):
+            if begin in starts and end > begin:
+                if shard:
+                    yield shard.finish()
+                shard, key = _Shard(batch.column("index")[int(begin)].as_py(), cosine), keys[begin]
+                begin += 1
+            if not shard:
+                continue
+            # Vectors of a length that the shard doesn't hold have no graph before them.
+            asking = begin + np.flatnonzero((keys[begin:end] == key).all(1))
+            for at in range(0, len(asking), ASKED_AT_ONCE):
+                rows = batch.take(pa.array(asking[at:at + ASKED_AT_ONCE]))
+                yield shard.ask(rows.column("node").to_numpy(), _unit(rows.column("vector")), rows.column("copies").to_numpy())
+    if shard:
+        yield shard.finish()
+
+
+def shards_and_parts(total: int) -> tuple[int, int]:
+    """How many shards ``total`` vectors take, and in how many parts each is searched.
+    A part needs a copy of the shard's graph, so many shards have few parts."""
+    shards = -(-total // SHARD) or 1
+    return shards, min(-(-total // QUERIES) or 1, -(-TASKS // shards))
 
 
 def link_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -116,53 +192,29 @@ def link_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str
              .agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
              .withColumn("width", F.size("vector"))).checkpoint()
     total = nodes.count()
-    shards, parts = -(-total // SHARD) or 1, -(-total // QUERIES) or 1
-    members = nodes.withColumn("shard", F.pmod("node", F.lit(shards)))
-    every_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    every_shard = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))
-    queries = (nodes.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(parts)).cast("int"))
-               .withColumn("shard", every_shard))
+    shards, parts = shards_and_parts(total)
+    members = nodes.withColumn("shard", F.pmod("node", F.lit(shards)).cast("int"))
+    part = F.pmod(F.xxhash64("node"), F.lit(parts)).cast("int")
+    # Two shards are compared once: each asks the half of the others that follows it in a ring.
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(shards // 2))).alias("ahead")
+    queries = (members.select("*", ahead).where((F.col("ahead") * 2 < shards) | (F.col("shard") < F.col("ahead")))
+               .withColumn("task", F.pmod(F.col("shard") + F.col("ahead"), F.lit(shards)) * parts + part))
 
     def build(members: pa.Table) -> pa.Table:
         held = members.column("node").to_numpy()
         order = np.random.default_rng(0).permutation(np.argsort(held))
-        vectors = _unit(members.column("vector"))[order]
+        vectors = _unit(members.column("vector").combine_chunks())[order]
         index = GraphIndex(vectors)
         least = cosine - SLACK
         beam = audited_beam(index, least) if shards > 1 else BEAM  # only for vectors of other shards
         shard = pickle.dumps((index, beam, audited_floor(index, least), vectors, held[order], members.column("copies").to_numpy()[order]))
         return members.select(["width", "shard"]).slice(0, 1).append_column("index", pa.array([shard], pa.binary()))
 
-    def search(built: pa.Table, queries: pa.Table) -> pa.Table:
-        asked = queries.column("node").to_numpy()
-        if not len(built) or not len(asked):
-            return pa.table({"node": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "leader": pa.array([], pa.int64())})
-        index, beam, floor, vectors, held, copies = pickle.loads(built.column("index")[0].as_py())
-        mine = _unit(queries.column("vector"))
-        by_node = np.argsort(held)
-        place = by_node[np.searchsorted(held, asked, sorter=by_node).clip(max=len(held) - 1)]
-        inside = held[place] == asked
-        own, other = np.flatnonzero(inside), np.flatnonzero(~inside)
-        own_a, own_b = index.around(place[own], cosine - SLACK, BEAM, floor)
-        other_a, other_b = index.within(mine[other].astype(np.float32), cosine - SLACK, beam)
-        a, b = np.concatenate([own[own_a], other[other_a]]), np.concatenate([own_b, other_b])
-        # The graph compares in single precision; the bound holds in double.
-        exact = np.concatenate([np.einsum("ij,ij->i", mine[a[i:i + QUERIES]], vectors[b[i:i + QUERIES]]) >= cosine
-                                for i in range(0, len(a), QUERIES)] or [np.zeros(0, bool)])
-        linked = exact & (asked[a] != held[b])
-        a, b = a[linked], b[linked]
-        links = np.bincount(a, weights=copies[b], minlength=len(asked)).astype(np.int64)
-        known = np.unique(np.concatenate([asked, held]))
-        leader = _leaders(known, np.searchsorted(known, asked[a]), np.searchsorted(known, held[b]))
-        counted = np.zeros(len(known), np.int64)
-        counted[np.searchsorted(known, asked)] = links
-        told = (counted > 0) | (leader != known)
-        return pa.table({"node": known[told], "links": counted[told], "leader": leader[told]})
-
-    graphs = (members.groupBy("width", "shard").applyInArrow(build, "width int, shard long, index binary").checkpoint())
-    keys = ["width", "shard", "part"]
-    found = (graphs.withColumn("part", every_part).groupBy(*keys).cogroup(queries.groupBy(*keys))
-             .applyInArrow(search, "node long, links long, leader long").checkpoint())
+    graphs = members.groupBy("width", "shard").applyInArrow(build, "width int, shard int, index binary").checkpoint()
+    built = graphs.select("width", "index", F.explode(F.sequence(F.col("shard") * parts, F.col("shard") * parts + parts - 1)).alias("task"))
+    found = (built.unionByName(queries.select("task", "width", "node", "vector", "copies"), allowMissingColumns=True)
+             .repartitionById(shards * parts, "task").sortWithinPartitions("task", "width", F.col("index").isNull())
+             .mapInArrow(lambda batches: _search(batches, cosine), "node long, links long, leader long").checkpoint())
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     labels = component_labels(found.select("node", "leader"))
     known = (rows.drop("vector").join(nodes.select("node", "copies"), "node", "left").join(counts, "node", "left")

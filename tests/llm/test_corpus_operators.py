@@ -165,6 +165,13 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert vector_join.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_copies_of_vector_graphs_grow_no_faster_than_the_table():
+    for total in (0, 1, 50_000, 600_000, 3_000_000, 30_000_000):
+        shards, parts = vector_join.shards_and_parts(total)
+        assert shards * vector_join.SHARD >= total and parts >= 1
+        assert shards * parts <= shards + vector_join.TASKS
+
+
 @pytest.mark.parametrize("case", ["rare links", "small groups", "one large group"])
 def test_vector_searches_are_widened_until_they_find_links(case):
     rng = np.random.default_rng(4)

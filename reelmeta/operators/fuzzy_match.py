@@ -56,7 +56,9 @@ def candidate_names(wanted: DataFrame, known: DataFrame, features: int = 1 << 18
     def banded(names: DataFrame) -> DataFrame:
         bands = F.array(*[F.xxhash64(F.lit(b), F.slice("hashes", b * ROWS + 1, ROWS)) for b in range(BANDS)])
         return lsh.transform(names).select("norm", F.explode(bands).alias("band"))
-    return banded(asked).join(banded(given).withColumnRenamed("norm", "other"), "band").select("norm", "other").distinct()
+    # Spark takes the bands for as small as the names and would copy them to every task.
+    return (banded(asked).join(banded(given).withColumnRenamed("norm", "other").hint("merge"), "band")
+            .select("norm", "other").distinct())
 
 
 def match_titles(sheets: DataFrame, canonical: DataFrame, merged: DataFrame, max_distance: float = 0.6) -> DataFrame:
@@ -87,7 +89,7 @@ def match_titles(sheets: DataFrame, canonical: DataFrame, merged: DataFrame, max
     similar = (candidate_names(queries, targets.select(F.col("other").alias("norm")))
                .withColumn("sim", common / (F.size(mine) + F.size(theirs) - common))
                .where(F.col("sim") > 1 - max_distance))
-    pairs = queries.join(similar, "norm").join(targets, "other")
+    pairs = queries.join(similar.hint("merge"), "norm").join(targets.hint("merge"), "other")
     same_year = F.coalesce(F.col("year") == F.col("t_year"), F.lit(False))
     studio = F.col("studio")
     same_studio = F.coalesce((studio != F.lit("")) & ((studio == F.col("company")) | (studio == F.col("label"))), F.lit(False))

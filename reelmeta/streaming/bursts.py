@@ -29,7 +29,9 @@ _HOURS = "imdb_id string, hour bigint, first timestamp, last timestamp, requests
 
 
 def _replace_days(rows: DataFrame, folder: str, *partitions: str) -> None:
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(folder))
+    """Replace the partitions that ``rows`` hold. Rows of a day come together first, or
+    each task would write a file for each day."""
+    (rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(folder))
 
 
 def _update(work: str):

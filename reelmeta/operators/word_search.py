@@ -94,16 +94,18 @@ def closest_titles(titles: DataFrame, searches: DataFrame) -> DataFrame:
     known = held.groupBy("held_word").agg(F.count("*").alias("titles"))
 
     words = asked.select(F.explode("words").alias("word")).distinct()
+    # Spark takes the forms for as small as the titles and would copy them to every task.
     near = (words.select("word", F.explode(_with_letters_left_out(F.col("word"), _reach(F.col("word")))).alias("form"))
-            .join(known.select("held_word", "titles", F.explode(_with_letters_left_out(F.col("held_word"), F.lit(2))).alias("form")), "form")
+            .join(known.select("held_word", "titles", F.explode(_with_letters_left_out(F.col("held_word"), F.lit(2))).alias("form"))
+                  .hint("merge"), "form")
             .select("word", "held_word", "titles").distinct()
             .where(F.levenshtein("word", "held_word") <= _reach(F.col("word")))).checkpoint()
     brings = near.groupBy("word").agg(F.sum("titles").alias("titles"))
     rarest = (asked.select("query_id", F.explode("words").alias("word")).join(brings, "word", "left")
               .groupBy("query_id").agg(F.min_by("word", F.struct(F.coalesce("titles", F.lit(0)), "word")).alias("word")))
     same_year = (F.coalesce("asked_year", F.lit(0)) == 0) | F.coalesce(F.col("asked_year") == F.col("year"), F.lit(False))
-    candidates = (rarest.join(near.select("word", "held_word"), "word").join(held, "held_word").select("query_id", "imdb_id").distinct()
-                  .join(asked.withColumnRenamed("year", "asked_year"), "query_id").join(names, "imdb_id").where(same_year))
+    candidates = (rarest.join(near.select("word", "held_word"), "word").join(held.hint("merge"), "held_word").select("query_id", "imdb_id").distinct()
+                  .join(asked.withColumnRenamed("year", "asked_year"), "query_id").join(names.hint("merge"), "imdb_id").where(same_year))
     errors = F.transform("words", lambda w: F.array_min(F.transform("held", lambda h: F.levenshtein(w, h))))
     within = F.forall(F.arrays_zip(F.col("words"), F.col("errors")), lambda x: x["errors"] <= _reach(x["words"]))
     found = (candidates.withColumn("errors", errors).where(within)

@@ -46,8 +46,8 @@ def test_enrichment_properties(spark, tables, rows):
     out = filled.collect()
     assert len(out) == len(data)
     by_input = sorted(data, key=repr)
-    kept = sorted((r.sheet_id, r.row_no, r.imdb_id, r.title, r.primary_genre, r.studio, r.notes) for r in out)
-    assert kept == sorted((r[0], r[1], r[2], r[3], r[5], r[8], r[9]) for r in by_input)
+    kept = sorted(((r.sheet_id, r.row_no, r.imdb_id, r.title, r.primary_genre, r.studio, r.notes) for r in out), key=repr)
+    assert kept == sorted(((r[0], r[1], r[2], r[3], r[5], r[8], r[9]) for r in by_input), key=repr)
     once = enrich.enrich_sheets(sheet, canon, merg, True)
     twice = enrich.enrich_sheets(once, canon, merg, True)
     assert _sorted(once) == _sorted(twice)

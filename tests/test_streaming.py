@@ -154,3 +154,12 @@ def test_only_new_requests_are_handled_without_python(spark):
     deliver(2, (3, "tt3", 1), (1, None, 0))
     assert handled == {**before, 2: []}
     assert not any("Python" in plan or "Pandas" in plan for plan in plans)
+
+
+def test_search_stream_stores_little_more_than_the_titles(spark, tables, tmp_path):
+    titles = spark.read.parquet(os.path.join(tables["small"], "title_essentials.parquet"))
+    landing, work = str(tmp_path / "in"), str(tmp_path / "work")
+    spark.read.parquet(os.path.join(tables["small"], "title_searches.parquet")).write.parquet(landing)
+    serving.serve_searches(spark, landing, titles, work)
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(work, "ref"))
+    assert stored.count() == titles.where("originalTitle is not null").count()

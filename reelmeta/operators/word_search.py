@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmeta.functions.dedup import first_delivery
-from reelmeta.operators.joins import lookup_join
-from reelmeta.operators.search import search_titles_batch
+from reelmeta.operators.joins import lookup_join, shuffle_partitions
+from reelmeta.operators.search import is_small, search_titles_batch
 from reelmeta.operators.titles import canonical_titles, casefold
 
 K1, B = 1.2, 0.75
@@ -39,7 +39,8 @@ def search_loglines(merged: DataFrame, searches: DataFrame) -> DataFrame:
     search best by BM25. Loglines without any of its words are left out.
 
     Searches for the same words are scored once, only words that are searched for are
-    counted, and the loglines that hold a frequent word are spread over many tasks."""
+    counted, and the loglines that hold a frequent word are spread over many tasks.
+    Scores grow with loglines times searches, so only the best of each task move."""
     asked = _asked(searches).withColumn("ask", F.xxhash64("words")).checkpoint()
     most = asked.agg(F.max("k")).first()[0] or 0
     documents = merged.select("imdb_id", text_words(F.col("logline")).alias("words")).where(F.size("words") > 0)
@@ -52,7 +53,12 @@ def search_loglines(merged: DataFrame, searches: DataFrame) -> DataFrame:
     counts = held.groupBy("word").agg(F.count("*").alias("_n"))
     rarity = F.log(1 + (F.lit(total) - F.col("_n") + 0.5) / (F.col("_n") + 0.5))
     weights = counts.select("word", rarity.alias("rarity"))
-    met = lookup_join(held, wanted.join(weights, "word"), "word", spread=["imdb_id"], counts=counts)
+    weighed = wanted.join(weights, "word")
+    if is_small(wanted):
+        # A logline has one task, so what the searches find in it is summed there.
+        met = held.repartition(shuffle_partitions(held), "imdb_id").join(F.broadcast(weighed), "word")
+    else:
+        met = lookup_join(held, weighed, "word", spread=["imdb_id"], counts=counts)
     fit = F.col("rarity") * (K1 + 1) * F.col("f") / (F.col("f") + K1 * (1 - B + B * F.col("length") / F.lit(mean)))
     scored = met.groupBy("ask", "imdb_id").agg(F.round(F.sum(fit), 6).alias("score"))
     best = _ranked(scored, "ask", [F.desc("score"), F.col("imdb_id")], most)

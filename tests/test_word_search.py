@@ -10,6 +10,7 @@ import regex
 
 import compare
 from pyspark.sql import functions as F
+from reelmeta.operators import word_search
 from reelmeta.operators.redundant import redundant_sheets
 from reelmeta.operators.search import search_titles_batch
 from reelmeta.operators.titles import canonical_titles
@@ -92,3 +93,17 @@ def test_redundant_sheets_equal_all_pairs(spark, tmp_path):
     frame.toPandas().to_parquet(tmp_path / "tables" / "sheet_rows.parquet")
     n, _, only_spark, only_sql = compare.diff(redundant_sheets(frame), compare.duckdb_over(str(tmp_path / "tables")), REDUNDANT_SHEETS_SQL)
     assert n > 40 and (only_spark, only_sql) == ([], [])
+
+
+def test_scores_of_loglines_stay_where_they_are_summed(spark, monkeypatch):
+    work_dir(spark)
+    # Loglines and searches made up for the test.
+    merged = spark.createDataFrame([(f"tt{i}", f"a detective meets ghost {i % 7}") for i in range(40)], "imdb_id string, logline string")
+    searches = spark.createDataFrame([(1, "Detective ghost 3", None, 5, None), (2, "a ghost", None, None, None), (3, "nobody", None, 2, None)],
+                                     "query_id long, term string, year int, result_limit int, received_at timestamp")
+    found = word_search.search_loglines(merged, searches)
+    assert "hashpartitioning(ask#" in (plan := found._jdf.queryExecution().executedPlan().toString())
+    assert not regex.search(r"hashpartitioning\(ask#\w+, imdb_id", plan)
+    few = sorted(map(tuple, found.collect()))
+    monkeypatch.setattr(word_search, "is_small", lambda rows: False)  # as with more searches than a task can hold
+    assert sorted(map(tuple, word_search.search_loglines(merged, searches).collect())) == few and len(few) == 15

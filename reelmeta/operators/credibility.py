@@ -12,15 +12,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmeta.functions.parse import parse_year
 from reelmeta.functions.text import has_tt_prefix, sheet_key, strip_ws
+from reelmeta.operators.joins import shuffle_partitions
 from reelmeta.session import work_dir
 
 #: Values whose credibility differs by less are tied.
 TIE = 1e-6
+#: The weights of up to so many sources are copied to every task.
+FEW_SOURCES = 1 << 20
 
 
 def value_claims(sheets: DataFrame, canonical: DataFrame, merged: DataFrame, studios: DataFrame) -> DataFrame:
@@ -38,13 +41,13 @@ def value_claims(sheets: DataFrame, canonical: DataFrame, merged: DataFrame, stu
     return years.unionByName(names).distinct()
 
 
-def _credibility(claims: DataFrame, weights: DataFrame) -> DataFrame:
-    """``field, imdb_id, value, claims, credibility`` under the given weights."""
-    said = (claims.join(weights.select("field", "source", "weight"), ["field", "source"])
-            .groupBy("field", "imdb_id", "value").agg(F.sum("weight").alias("w"), F.count("*").alias("claims")))
-    every = said.groupBy("field", "imdb_id").agg(F.sum("w").alias("every"))
-    return (said.join(every, ["field", "imdb_id"])
-            .select("field", "imdb_id", "value", "claims", (F.col("w") / F.col("every")).alias("credibility")))
+def _weighed(claims: DataFrame, weights: DataFrame) -> DataFrame:
+    """``claims`` with the ``credibility`` of their value under the given weights. Claims
+    that are dealt out by title stay where they are: few weights are copied to them."""
+    title = Window.partitionBy("field", "imdb_id")
+    value = Window.partitionBy("field", "imdb_id", "value")
+    return (claims.join(weights.select("field", "source", "weight"), ["field", "source"])
+            .withColumn("credibility", F.sum("weight").over(value) / F.sum("weight").over(title)))
 
 
 def credible_values(claims: DataFrame, least_change: float = 1e-9) -> tuple[DataFrame, DataFrame]:
@@ -60,23 +63,29 @@ def credible_values(claims: DataFrame, least_change: float = 1e-9) -> tuple[Data
     claims = claims.checkpoint()
     choices = claims.groupBy("field", "imdb_id", "value").agg(F.count("*").alias("claims"))
     disputed = choices.groupBy("field", "imdb_id").agg(F.count("*").alias("values")).where("values > 1").select("field", "imdb_id")
-    open_claims = claims.join(disputed, ["field", "imdb_id"], "left_semi").checkpoint()
+    # Kept in Spark's cache, since rows read from a checkpoint would be dealt out again each round.
+    open_claims = (claims.join(disputed, ["field", "imdb_id"], "left_semi")
+                   .repartition(shuffle_partitions(claims), "field", "imdb_id").persist())
+    open_claims.count()
     made = claims.groupBy("field", "source").agg(F.count("*").alias("made"))
     open_made = open_claims.groupBy("field", "source").agg(F.count("*").alias("open"))
     weights = (made.join(open_made, ["field", "source"], "left")
                .select("field", "source", "made", (F.col("made") - F.coalesce("open", F.lit(0))).alias("agreed"),
                        F.lit(1.0).alias("weight"))).checkpoint()
+    copied = F.broadcast if weights.count() <= FEW_SOURCES else lambda rows: rows
     change = None
     while change is None or change > least_change:
-        believed = (open_claims.join(_credibility(open_claims, weights), ["field", "imdb_id", "value"])
-                    .groupBy("field", "source").agg(F.sum("credibility").alias("believed")))
+        believed = _weighed(open_claims, copied(weights)).groupBy("field", "source").agg(F.sum("credibility").alias("believed"))
         following = (1 + F.col("agreed") + F.coalesce("believed", F.lit(0.0))) / (2 + F.col("made"))
         moved = (weights.join(believed, ["field", "source"], "left")
                  .select("field", "source", "made", "agreed", following.alias("weight"),
                          F.abs(following - F.col("weight")).alias("change"))).checkpoint()
         change = moved.agg(F.max("change")).first()[0] or 0.0
         weights = moved.drop("change")
-    settled = _credibility(open_claims, weights).unionByName(
+    argued = _weighed(open_claims, copied(weights)).groupBy("field", "imdb_id", "value").agg(
+        F.count("*").alias("claims"), F.max("credibility").alias("credibility")).checkpoint()
+    open_claims.unpersist()
+    settled = argued.unionByName(
         choices.join(disputed, ["field", "imdb_id"], "left_anti").withColumn("credibility", F.lit(1.0)))
     best = settled.groupBy("field", "imdb_id").agg(F.max("credibility").alias("best"))
     row = F.struct("value", "credibility", "claims")

@@ -61,6 +61,24 @@ def test_trusted_sources_beat_the_majority(spark):
     assert credibility.credible_values(table.limit(0))[0].count() == 0
 
 
+def test_disputed_claims_stay_where_they_are_between_rounds(spark, monkeypatch):
+    # Made up for the test: each sheet is wrong about some titles.
+    claims = [("company", f"sheet {s}", f"tt{t}", f"Studio {(s * t) % 3}") for s in range(6) for t in range(20)]
+    table = spark.createDataFrame(claims, "field string, source string, imdb_id string, value string")
+    weigh, moved = credibility._weighed, []
+
+    def watched(rows, weights):
+        weighed = weigh(rows, weights)
+        moved.append("Exchange hashpartitioning" in weighed._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0])
+        return weighed
+
+    monkeypatch.setattr(credibility, "_weighed", watched)
+    few = {(r.imdb_id, r.value, r.claims) for r in credibility.credible_values(table)[0].collect()}
+    assert len(few) == 20 and len(moved) > 2 and not any(moved)
+    monkeypatch.setattr(credibility, "FEW_SOURCES", 0)  # as with more sources than a task can hold
+    assert {(r.imdb_id, r.value, r.claims) for r in credibility.credible_values(table)[0].collect()} == few
+
+
 def test_aliases_equal_plain_counts(spark, tables):
     d = tables["odd"]
     sheets = sources.sheets(spark, d).withColumn("studio", F.when(F.col("sheet_id") % 2 == 0, F.reverse("studio")).otherwise(F.col("studio")))

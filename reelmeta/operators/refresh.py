@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmeta.functions.text import is_blank_cell
 from reelmeta.operators.enrich import TABLE_LAYOUT, enriched_from_plan, enrichment_plan, looked_up_ids
 from reelmeta.operators.catalog import merged_catalog
 from reelmeta.operators.titles import canonical_titles
@@ -23,10 +24,10 @@ TARGETS = {"genres": ("_w_genre", "_new_genre"), "release_year": ("_w_year", "_n
 ROW = TABLE_LAYOUT.row_id
 
 
-def _plan(sheets: DataFrame, titles: DataFrame, catalog: DataFrame) -> DataFrame:
+def _plan(sheets: DataFrame, titles: DataFrame, catalog: DataFrame, overwrite: bool = False) -> DataFrame:
     ids = looked_up_ids(sheets)
     return enrichment_plan(sheets, canonical_titles(titles, columns=("genre", "release_year"), ids=ids),
-                           merged_catalog(catalog, ids=ids))
+                           merged_catalog(catalog, ids=ids), overwrite)
 
 
 def _written() -> Column:
@@ -44,12 +45,12 @@ def refreshed_rows(enriched: DataFrame, titles: DataFrame, catalog: DataFrame) -
     values in their open cells, an updated ``WRITTEN``, and ``changes``: an
     array of ``target, old_value, new_value``. Where today's tables have no
     value for a cell, it keeps the one it has."""
-    opened = enriched.withColumns({f"_before_{t}": F.col(t) for t in TARGETS}).withColumns(
-        {t: F.when(~F.array_contains(WRITTEN, t), F.col(t)) for t in TARGETS})
-    plan = _plan(opened, titles, catalog)
-    after = {t: F.when(F.col(flag), F.col(new)).otherwise(F.col(f"_before_{t}")) for t, (flag, new) in TARGETS.items()}
-    changes = F.array(*[F.when(~value.eqNullSafe(F.col(f"_before_{t}")), F.struct(
-        F.lit(t).alias("target"), F.col(f"_before_{t}").alias("old_value"), value.alias("new_value")))
+    # Which cells are open is told after the lookup, so that rows move with each cell once.
+    plan = _plan(enriched, titles, catalog, overwrite=True).withColumns(
+        {flag: F.col(flag) & (F.coalesce(F.array_contains(WRITTEN, t), F.lit(True)) | is_blank_cell(t)) for t, (flag, _) in TARGETS.items()})
+    after = {t: F.when(F.col(flag), F.col(new)).otherwise(F.col(t)) for t, (flag, new) in TARGETS.items()}
+    changes = F.array(*[F.when(~value.eqNullSafe(F.col(t)), F.struct(
+        F.lit(t).alias("target"), F.col(t).alias("old_value"), value.alias("new_value")))
         for t, value in after.items()])
     kept = [after[c].alias(c) if c in after else F.array_union(WRITTEN, _written()).alias(c) if c == WRITTEN
             else F.col(f"`{c}`") for c in enriched.columns]

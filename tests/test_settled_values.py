@@ -129,3 +129,14 @@ def test_refresh_changes_only_what_enrichment_may_write(spark, tables, folder, t
     assert new.columns == old.columns and {r.sheet_id for r in new.select("sheet_id").distinct().collect()} == changed
     assert new.count() == typed.where(F.col("sheet_id").isin(*changed)).count()
     assert refresh.refresh_sheets(new, titles, catalog, f"{tmp_path}/again").count() == 0
+
+
+def test_refresh_moves_each_cell_once(spark, tables):
+    d = tables["small"]
+    titles, catalog = sources.titles(spark, d), sources.catalog(spark, d)
+    enriched = sources.sheets(spark, d).withColumn(refresh.WRITTEN, F.split("notes", ","))
+    node = refresh.refreshed_rows(enriched, titles, catalog)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    # Besides the row itself, its lookup key and the part of that key's rows it belongs to.
+    assert node.children().head().output().size() == len(enriched.columns) + 2
